@@ -32,41 +32,50 @@ def block_table(seq: DataFrame, config: TransformConfig = DEFAULT_CONFIG) -> Dat
 
     Columns: ``export_id, conv_seq, extraction_group_id, conversation_id,
     platform_call_id, datetime_raw, conversation_datetime,
-    conversation_id_is_uuid, has_deleted, first_msg_cum, message_count,
+    conversation_id_is_uuid, has_deleted, first_msg_cum, first_message_row_num,
+    message_count,
     deleted_count, record_count, first_row_num, last_row_num``.
+
+    Counts and positions are fixed-width and aggregate in hash tables over all
+    records.  Text attributes need a sort-based aggregate, so only marker and
+    metadata records (a fraction of the input, without message text) enter it.
+    Both aggregates come out hash-partitioned on the block key, so joining them
+    moves nothing.
     """
     keys = list(config.metadata_keys)
-    is_meta = F.col("col1").isin(keys)
-    deleted = F.col("is_message") & (F.coalesce(F.col("col2"), F.lit("")) == F.lit(config.deleted_marker))
-    # Only marker and metadata text enters the aggregation; message text stays behind.
-    narrow = seq.select(
-        "export_id",
-        "conv_seq",
+    deleted = F.col("is_message") & (
+        F.coalesce(F.col("col2"), F.lit("")) == F.lit(config.deleted_marker)
+    )
+    counts = seq.groupBy(*BLOCK_KEY).agg(
+        F.coalesce(F.bool_or(deleted), F.lit(False)).alias("has_deleted"),
+        F.min(F.when(F.col("is_message"), F.col("msg_cum"))).alias("first_msg_cum"),
+        F.min(F.when(F.col("is_message"), F.col("row_num"))).alias("first_message_row_num"),
+        F.count_if(F.col("is_message")).alias("message_count"),
+        F.count_if(deleted).alias("deleted_count"),
+        F.count(F.lit(1)).alias("record_count"),
+        F.min("row_num").alias("first_row_num"),
+        F.max("row_num").alias("last_row_num"),
+    )
+    labelled = seq.where(
+        F.col("is_conv_start") | (F.col("col1").isin(keys) & (F.col("col2") != F.lit("")))
+    ).select(
+        *BLOCK_KEY,
         "row_num",
-        F.when(is_meta, F.col("col1")).alias("col1"),
-        F.when(is_meta, F.col("col2")).alias("col2"),
-        F.when(is_meta, F.col("col2")).alias("_meta_value"),
+        "col1",
+        "col2",
+        F.col("col2").alias("_meta_value"),
         F.when(F.col("is_conv_start"), strip_leading_bom(F.col("col1"))).alias("_marker"),
         "is_conv_start",
-        "is_message",
-        deleted.alias("_deleted"),
-        "msg_cum",
     )
-    blocks = narrow.groupBy(*BLOCK_KEY).agg(
+    text = labelled.groupBy(*BLOCK_KEY).agg(
         F.min_by(F.col("_marker"), F.when(F.col("is_conv_start"), F.col("row_num"))).alias(
             "extraction_group_id"
         ),
         _first_value_of(config.conversation_id_key).alias("conversation_id"),
         _first_value_of(config.platform_call_id_key).alias("platform_call_id"),
         _first_value_of(config.datetime_key).alias("datetime_raw"),
-        F.coalesce(F.bool_or(F.col("_deleted")), F.lit(False)).alias("has_deleted"),
-        F.min(F.when(F.col("is_message"), F.col("msg_cum"))).alias("first_msg_cum"),
-        F.count_if(F.col("is_message")).alias("message_count"),
-        F.count_if(F.col("_deleted")).alias("deleted_count"),
-        F.count(F.lit(1)).alias("record_count"),
-        F.min("row_num").alias("first_row_num"),
-        F.max("row_num").alias("last_row_num"),
     )
+    blocks = counts.join(text, BLOCK_KEY, "left")
     return blocks.withColumns({
         "conversation_datetime": parse_export_datetime(F.col("datetime_raw")),
         "conversation_id_is_uuid": is_uuid(F.col("conversation_id"), config.uuid_pattern),
