@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import duckdb
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from tracefold.operators.reference_sql import reference_sql
@@ -13,11 +12,14 @@ from tracefold.operators.reference_sql import reference_sql
 TABLES = ("export_rows", "exports", "message_feed")
 
 
-def duck(data_folder: str, sql: str) -> pd.DataFrame:
+def duck(data_folder: str, sql: str) -> tuple[list[str], list[dict]]:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_folder}/{t}.parquet')")
-    return con.sql(sql).df()
+    table = con.sql(sql).arrow()
+    if hasattr(table, "read_all"):
+        table = table.read_all()
+    return table.column_names, table.to_pylist()
 
 
 def _norm(v):
@@ -29,26 +31,21 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 6)
     return v
 
 
-def _rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[columns].astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
+def _rows(records: list[dict], columns: list[str]) -> list[tuple]:
+    return [tuple(_norm(rec[c]) for c in columns) for rec in records]
 
 
 def assert_matches_reference(df: DataFrame, name: str, data_folder: str, ordered: bool = False):
     """Row-for-row equality with the reference statement ``name``."""
-    expected = duck(data_folder, reference_sql(name))
+    expected_columns, expected = duck(data_folder, reference_sql(name))
     columns = list(df.columns)
-    assert list(expected.columns) == columns, (list(expected.columns), columns)
-    got = _rows(df.toPandas(), columns)
+    assert expected_columns == columns, (expected_columns, columns)
+    got = _rows([r.asDict(recursive=True) for r in df.collect()], columns)
     want = _rows(expected, columns)
     if not ordered:
         key = lambda r: tuple((x is None, str(x)) for x in r)
