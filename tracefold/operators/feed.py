@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracefold.functions.dates import seconds_between
-from tracefold.operators.scan import ordered_scan
+from tracefold.operators.scan import chunked_scan, epoch_micros, ordered_scan
 
 # Width of the send-time slices a channel is scanned in.
 HOUR_MICROS = 3_600_000_000
@@ -118,3 +118,54 @@ def feed_burst_activity(feed: DataFrame, burst_threshold_seconds: int = 60) -> D
         ),
         F.lit(int(burst_threshold_seconds)).cast("long").alias("burst_threshold_seconds"),
     )
+
+
+# Silence longer than this many seconds starts a new session.
+SESSION_GAP_SECONDS = 1800
+
+
+def conversation_sessions(posts_df: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Split each channel's posts into sessions separated by long silences.
+
+    Posts with a send time are ordered by ``sent_at`` then ``event_id``; a post
+    more than ``gap_seconds`` after the previous one starts a session.  A
+    post's session start is the latest start at or before it (times only
+    grow along the order), found with a chunked running maximum.  Returns
+    ``conversation_ref, session_start, session_end, posts, senders``.
+    """
+    dated = posts_df.where(F.col("sent_at").isNotNull()).select(
+        "event_id", "conversation_ref", "sender_email", "sent_at"
+    )
+    with_prev = ordered_scan(
+        dated,
+        ["conversation_ref"],
+        "sent_at",
+        "event_id",
+        time_bucket_micros=HOUR_MICROS,
+        previous_col="_prev_sent",
+    )
+    starts = with_prev.withColumn(
+        "_start",
+        F.when(
+            F.col("_prev_sent").isNull()
+            | (seconds_between(F.col("_prev_sent"), F.col("sent_at")) > F.lit(float(gap_seconds))),
+            F.col("sent_at"),
+        ),
+    ).withColumn(
+        "_bucket",
+        F.floor(epoch_micros(F.col("sent_at")) / F.lit(HOUR_MICROS)).cast("long"),
+    )
+    sessioned = chunked_scan(
+        starts,
+        ["conversation_ref"],
+        ["_bucket"],
+        [F.col("sent_at"), F.col("event_id")],
+        running_max=F.col("_start"),
+        position_col="_pos",
+        running_max_col="session_start",
+    )
+    return sessioned.groupBy("conversation_ref", "session_start").agg(
+        F.max("sent_at").alias("session_end"),
+        F.count(F.lit(1)).alias("posts"),
+        F.count_distinct("sender_email").alias("senders"),
+    )

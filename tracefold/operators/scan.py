@@ -41,14 +41,18 @@ def chunked_scan(
     order: Sequence[Column],
     *,
     carry: Column | None = None,
+    running_max: Column | None = None,
     position_col: str = "position",
     previous_col: str = "previous",
+    running_max_col: str = "running_max",
 ) -> DataFrame:
     """Position (1-based) and previous ``carry`` value of each row within its group.
 
     ``chunk_cols`` must be non-null columns whose ascending order agrees with
     ``order`` (every row of an earlier chunk sorts before every row of a later
-    one), and ``order`` must be total within a group.
+    one), and ``order`` must be total within a group.  With ``running_max``,
+    also the largest non-null value of that expression over the rows up to and
+    including each row.
     """
     group, chunk = list(group_cols), [*group_cols, *chunk_cols]
     in_chunk = Window.partitionBy(*chunk).orderBy(*order)
@@ -57,6 +61,10 @@ def chunked_scan(
     if carry is not None:
         local_cols["_prev"] = F.lag(carry).over(in_chunk)
         agg_cols.append(F.max_by(carry, F.struct(*order)).alias("_last"))
+    if running_max is not None:
+        upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local_cols["_rmax"] = F.max(running_max).over(upto)
+        agg_cols.append(F.max(running_max).alias("_cmax"))
     local = df.withColumns(local_cols)
 
     by_group = Window.partitionBy(*group).orderBy(*chunk_cols)
@@ -68,13 +76,20 @@ def chunked_scan(
     ]
     if carry is not None:
         carried_cols.append(F.lag("_last").over(by_group).alias("_carry"))
+    if running_max is not None:
+        earlier = by_group.rowsBetween(Window.unboundedPreceding, -1)
+        carried_cols.append(F.max("_cmax").over(earlier).alias("_carry_max"))
     carried = df.groupBy(*chunk).agg(*agg_cols).select(*carried_cols)
 
     joined = local.join(carried, chunk, "inner")
     out = {position_col: F.col("_off") + F.col("_rn")}
     if carry is not None:
         out[previous_col] = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev"))
-    dropped = [c for c in ("_rn", "_prev", "_off", "_carry") if c in joined.columns]
+    if running_max is not None:
+        out[running_max_col] = F.greatest(F.col("_rmax"), F.col("_carry_max"))
+    dropped = [
+        c for c in ("_rn", "_prev", "_off", "_carry", "_rmax", "_carry_max") if c in joined.columns
+    ]
     return joined.withColumns(out).drop(*dropped)
 
 

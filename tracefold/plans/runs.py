@@ -314,4 +314,80 @@ def write_tables(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
 
 
+
+
+# Streaming jobs: each reads its table as a stream into fresh folders.
+
+
+def _stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = fresh_folder(spark, purpose)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    from tracefold.streaming import feed as sf
+
+    out, ckpt = _stream_folders(spark, "feed-dedup")
+    return sf.stream_feed_dedup(spark, sf.feed_stream(spark, folder, "message_feed.parquet"), out, ckpt)
+
+
+def stream_feed_message_state(spark: SparkSession, folder: str) -> DataFrame:
+    from tracefold.streaming import feed as sf
+
+    out, ckpt = _stream_folders(spark, "feed-state")
+    return sf.stream_feed_message_state(
+        spark, sf.feed_stream(spark, folder, "message_feed.parquet"), out, ckpt
+    )
+
+
+def stream_hourly_feed_activity(spark: SparkSession, folder: str) -> DataFrame:
+    from tracefold.streaming import feed as sf
+
+    out, ckpt = _stream_folders(spark, "feed-hourly")
+    return sf.stream_hourly_feed_activity(
+        spark, sf.feed_stream(spark, folder, "message_feed.parquet"), out, ckpt
+    )
+
+
+def stream_hourly_activity_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    from tracefold.streaming import feed as sf
+
+    out, ckpt = _stream_folders(spark, "feed-hourly-watermarked")
+    return sf.stream_hourly_activity_watermarked(
+        spark, sf.feed_stream(spark, folder, "message_feed.parquet"), out, ckpt
+    )
+
+
+def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    from tracefold.streaming import feed as sf
+
+    out, ckpt = _stream_folders(spark, "feed-late")
+    return sf.stream_late_arrivals(spark, sf.feed_stream(spark, folder, "message_feed.parquet"), out, ckpt)
+
+
+def stream_conversation_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    from tracefold.streaming import feed as sf
+
+    out, ckpt = _stream_folders(spark, "feed-sessions")
+    return sf.stream_conversation_sessions(
+        spark, sf.feed_stream(spark, folder, "message_feed.parquet"), out, ckpt
+    )
+
+
+def stream_land_export_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from tracefold.streaming import exports as se
+
+    out, ckpt = _stream_folders(spark, "land-export-rows")
+    stream = se.export_rows_stream(spark, folder, "export_rows.parquet")
+    return se.stream_land_export_rows(spark, stream, out, ckpt)
+
+
+def stream_clean_messages(spark: SparkSession, folder: str) -> DataFrame:
+    from tracefold.streaming import exports as se
+
+    out, ckpt = _stream_folders(spark, "stream-messages")
+    stream = se.export_rows_stream(spark, folder, "export_rows.parquet")
+    return se.stream_clean_messages(spark, stream, out, ckpt)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
