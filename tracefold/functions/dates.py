@@ -62,5 +62,30 @@ def day_of(ts: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """``end - start`` in seconds with microsecond precision (double)."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1e6)
+    """``end - start`` in seconds with microsecond precision (double).
+
+    Subtracting two TIMESTAMP_NTZ values gives a day-time interval without
+    any zone arithmetic (``timestamp_diff`` would move times that fall in a
+    daylight-saving gap of the session zone); the interval converts exactly to
+    seconds.
+    """
+    return (end - start).cast("decimal(20,6)").cast("double")
+
+
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, zone-free."""
+    since = ts - F.lit(EPOCH_NTZ).cast("timestamp_ntz")
+    return (since.cast("decimal(20,6)") * F.lit(1_000_000)).cast("long")
+
+
+def ntz_from_epoch_micros(micros: Column) -> Column:
+    """The TIMESTAMP_NTZ that lies ``micros`` microseconds after 1970-01-01 00:00."""
+    day = F.lit(86_400_000_000)
+    days = F.floor(micros / day).cast("int")
+    rest = ((micros - days.cast("long") * day).cast("decimal(20,0)") / F.lit(1_000_000)).cast(
+        "decimal(18,6)"
+    )
+    return F.lit(EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(days, F.lit(0), F.lit(0), rest)

@@ -23,17 +23,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Epoch used to turn TIMESTAMP_NTZ values into comparable microsecond counts.
-_EPOCH = "1970-01-01 00:00:00"
+from tracefold.functions.dates import epoch_micros
+
 # Larger than any real timestamp in microseconds; puts null times last.
 NULL_TIME_KEY = (1 << 63) - 1
 
 
-def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, without zone conversion."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
-
-
 def chunked_scan(
     df: DataFrame,
     group_cols: Sequence[str],
