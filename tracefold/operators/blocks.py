@@ -1,30 +1,32 @@
-"""Block attributes: marker, metadata and date of each conversation block.
-
-A block is a marker record and every record up to the next marker.  Its
-attributes are aggregates over the block (the first non-empty value of a
-metadata key may stand after the messages), so they are computed with
-``groupBy(export_id, conv_seq)``: Spark combines partial results inside each
-task before the shuffle, which keeps a block with millions of records from
-landing whole on one task.  Only one row per block leaves that aggregation.
+"""Block tables: one row per conversation block, from the numbered records.
+
+Every record already carries its block's attributes (see
+``tracefold.operators.records``), so a block table is a plain aggregation with
+the block-constant attributes riding along as grouping keys: a hash aggregate
+that combines partial counts inside each task before the shuffle, so even a
+block with millions of records leaves each task as a single row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracefold.config import DEFAULT_CONFIG, TransformConfig
 from tracefold.functions.dates import parse_export_datetime
-from tracefold.functions.text import is_uuid, strip_leading_bom
+from tracefold.functions.text import is_uuid
 from tracefold.operators.records import sequence_records
 
 BLOCK_KEY = ["export_id", "conv_seq"]
 
-
-def _first_value_of(key: str) -> Column:
-    """col2 of the block's first record (by row_num) whose col1 is ``key`` and col2 non-empty."""
-    usable = (F.col("col1") == F.lit(key)) & (F.col("col2") != F.lit(""))
-    return F.min_by(F.col("_meta_value"), F.when(usable, F.col("row_num")))
+_CONSTANT = [
+    "extraction_group_id",
+    "conversation_id",
+    "platform_call_id",
+    "datetime_raw",
+    "block_has_deleted",
+    "block_first_msg_cum",
+]
 
 
 def block_table(seq: DataFrame, config: TransformConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -33,22 +35,12 @@ def block_table(seq: DataFrame, config: TransformConfig = DEFAULT_CONFIG) -> Dat
     Columns: ``export_id, conv_seq, extraction_group_id, conversation_id,
     platform_call_id, datetime_raw, conversation_datetime,
     conversation_id_is_uuid, has_deleted, first_msg_cum, first_message_row_num,
-    message_count,
-    deleted_count, record_count, first_row_num, last_row_num``.
-
-    Counts and positions are fixed-width and aggregate in hash tables over all
-    records.  Text attributes need a sort-based aggregate, so only marker and
-    metadata records (a fraction of the input, without message text) enter it.
-    Both aggregates come out hash-partitioned on the block key, so joining them
-    moves nothing.
+    message_count, deleted_count, record_count, first_row_num, last_row_num``.
     """
-    keys = list(config.metadata_keys)
     deleted = F.col("is_message") & (
         F.coalesce(F.col("col2"), F.lit("")) == F.lit(config.deleted_marker)
     )
-    counts = seq.groupBy(*BLOCK_KEY).agg(
-        F.coalesce(F.bool_or(deleted), F.lit(False)).alias("has_deleted"),
-        F.min(F.when(F.col("is_message"), F.col("msg_cum"))).alias("first_msg_cum"),
+    blocks = seq.groupBy(*BLOCK_KEY, *_CONSTANT).agg(
         F.min(F.when(F.col("is_message"), F.col("row_num"))).alias("first_message_row_num"),
         F.count_if(F.col("is_message")).alias("message_count"),
         F.count_if(deleted).alias("deleted_count"),
@@ -56,27 +48,10 @@ def block_table(seq: DataFrame, config: TransformConfig = DEFAULT_CONFIG) -> Dat
         F.min("row_num").alias("first_row_num"),
         F.max("row_num").alias("last_row_num"),
     )
-    labelled = seq.where(
-        F.col("is_conv_start") | (F.col("col1").isin(keys) & (F.col("col2") != F.lit("")))
-    ).select(
-        *BLOCK_KEY,
-        "row_num",
-        "col1",
-        "col2",
-        F.col("col2").alias("_meta_value"),
-        F.when(F.col("is_conv_start"), strip_leading_bom(F.col("col1"))).alias("_marker"),
-        "is_conv_start",
-    )
-    text = labelled.groupBy(*BLOCK_KEY).agg(
-        F.min_by(F.col("_marker"), F.when(F.col("is_conv_start"), F.col("row_num"))).alias(
-            "extraction_group_id"
-        ),
-        _first_value_of(config.conversation_id_key).alias("conversation_id"),
-        _first_value_of(config.platform_call_id_key).alias("platform_call_id"),
-        _first_value_of(config.datetime_key).alias("datetime_raw"),
-    )
-    blocks = counts.join(text, BLOCK_KEY, "left")
-    return blocks.withColumns({
+    return blocks.withColumnsRenamed({
+        "block_has_deleted": "has_deleted",
+        "block_first_msg_cum": "first_msg_cum",
+    }).withColumns({
         "conversation_datetime": parse_export_datetime(F.col("datetime_raw")),
         "conversation_id_is_uuid": is_uuid(F.col("conversation_id"), config.uuid_pattern),
     })
@@ -84,11 +59,7 @@ def block_table(seq: DataFrame, config: TransformConfig = DEFAULT_CONFIG) -> Dat
 
 def block_marker(rows: DataFrame, config: TransformConfig = DEFAULT_CONFIG) -> DataFrame:
     """``export_id, row_num, conv_seq, extraction_group_id`` for every record."""
-    seq = sequence_records(rows, config)
-    markers = seq.where(F.col("is_conv_start")).select(
-        *BLOCK_KEY, strip_leading_bom(F.col("col1")).alias("extraction_group_id")
-    )
-    return seq.select("export_id", "row_num", "conv_seq").join(markers, BLOCK_KEY, "left").select(
+    return sequence_records(rows, config).select(
         "export_id", "row_num", "conv_seq", "extraction_group_id"
     )
 

@@ -1,12 +1,9 @@
 """The message table and the per-block conversation summary.
 
-``clean_messages`` keeps one row per message record, with the attributes of its
-block joined on ``(export_id, conv_seq)``.  The join is a shuffle join on the
-block key; adaptive execution turns it into a broadcast when the block table is
-measured small and splits an oversized block's partition when one block is
-hot, so no single block has to fit one task.  Positions inside a block come
-from the running message count of the export, so no window over a block is
-needed either.
+``clean_messages`` keeps one row per message record with the attributes its
+block already carries from the numbering pass, so building it adds no shuffle.
+Positions inside a block come from the running message count of the export,
+so no window is ever partitioned by block.
 """
 
 from __future__ import annotations
@@ -15,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracefold.config import DEFAULT_CONFIG, TransformConfig
-from tracefold.functions.text import text_length
-from tracefold.operators.blocks import BLOCK_KEY, block_table
+from tracefold.functions.text import is_uuid, text_length
+from tracefold.functions.dates import parse_export_datetime
 from tracefold.operators.records import sequence_records
-from tracefold.schemas import CLEAN_MESSAGE_COLUMNS
 
 
 def message_status(text, marker: str = DEFAULT_CONFIG.deleted_marker):
@@ -38,19 +34,13 @@ def _message_rows(seq: DataFrame) -> DataFrame:
 
 
 def messages_from_sequence(seq: DataFrame, config: TransformConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Build ``clean_messages`` from the output of ``sequence_records``."""
-    blocks = block_table(seq, config).where(F.col("message_count") > 0).select(
-        *BLOCK_KEY,
-        "extraction_group_id",
-        "conversation_id",
-        "conversation_id_is_uuid",
-        "platform_call_id",
-        "conversation_datetime",
-        "has_deleted",
-        "first_msg_cum",
-    )
-    joined = _message_rows(seq).join(blocks, BLOCK_KEY, "inner")
-    return joined.select(
+    """Build ``clean_messages`` from the output of ``sequence_records``.
+
+    The numbered records already carry their block's attributes, so this is a
+    filter and a projection: no join and no further shuffle.
+    """
+    text = F.coalesce(F.col("col2"), F.lit(""))
+    return seq.where(F.col("is_message")).select(
         "export_id",
         "extraction_group_id",
         F.concat(F.col("extraction_group_id"), F.lit("-"), F.col("conv_seq").cast("string")).alias(
@@ -58,18 +48,18 @@ def messages_from_sequence(seq: DataFrame, config: TransformConfig = DEFAULT_CON
         ),
         F.col("conv_seq").alias("conversation_block_id"),
         "conversation_id",
-        "conversation_id_is_uuid",
+        is_uuid(F.col("conversation_id"), config.uuid_pattern).alias("conversation_id_is_uuid"),
         "platform_call_id",
-        "conversation_datetime",
-        "sender_email",
-        "message_text",
-        text_length(F.col("message_text")).alias("message_len"),
-        message_status(F.col("message_text"), config.deleted_marker).alias("message_status"),
-        F.col("has_deleted").alias("has_deleted_in_conversation"),
-        (F.col("msg_cum") - F.col("first_msg_cum") + F.lit(1)).alias("message_sequence"),
+        parse_export_datetime(F.col("datetime_raw")).alias("conversation_datetime"),
+        F.col("col1").alias("sender_email"),
+        text.alias("message_text"),
+        text_length(text).alias("message_len"),
+        message_status(text, config.deleted_marker).alias("message_status"),
+        F.col("block_has_deleted").alias("has_deleted_in_conversation"),
+        (F.col("msg_cum") - F.col("block_first_msg_cum") + F.lit(1)).alias("message_sequence"),
         "row_num",
         "conv_seq",
-    ).select(*CLEAN_MESSAGE_COLUMNS)
+    )
 
 
 def clean_messages(rows: DataFrame, config: TransformConfig = DEFAULT_CONFIG) -> DataFrame:
