@@ -30,7 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracefold.config import DEFAULT_CONFIG, TransformConfig
-from tracefold.functions.text import BOM, is_email, is_marker, strip_leading_bom
+from tracefold.functions.dates import parse_export_datetime
+from tracefold.functions.text import BOM, is_email, is_marker, is_uuid, strip_leading_bom
 
 CHUNK = "_chunk"
 KEY = ["export_id", CHUNK]
@@ -41,6 +42,8 @@ BLOCK_ATTRIBUTES = [
     "conversation_id",
     "platform_call_id",
     "datetime_raw",
+    "conversation_datetime",
+    "conversation_id_is_uuid",
     "block_has_deleted",
     "block_first_msg_cum",
 ]
@@ -175,13 +178,17 @@ def _chunk_table(flagged: DataFrame, config: TransformConfig) -> DataFrame:
         "draw": first_in_chunk_order("draw"),
         "del": F.bool_or("del").over(same_block),
         "fm": F.min("fm").over(same_block),
+    }).withColumns({
+        # Parsed once per edge row: at most two rows per chunk.
+        "dt": parse_export_datetime(F.col("draw")),
+        "uuid": is_uuid(F.col("cid"), config.uuid_pattern),
     })
     # Back to one row per chunk, with both edges' combined attributes.
     return combined.groupBy(*offsets).agg(
         *[
             F.max_by(F.col(f), F.when(F.col("edge") == F.lit(e), F.lit(1))).alias(f"_c{e}_{f}")
             for e in ("e0", "e1")
-            for f in EDGE_FIELDS
+            for f in (*EDGE_FIELDS, "dt", "uuid")
         ]
     )
 
@@ -193,7 +200,8 @@ def sequence_records(rows: DataFrame, config: TransformConfig = DEFAULT_CONFIG)
     Output, one row per distinct record: ``export_id, ord, col1, col2, row_num,
     is_conv_start, conv_seq, is_message, msg_cum`` and the block attributes
     ``extraction_group_id, conversation_id, platform_call_id, datetime_raw,
-    block_has_deleted, block_first_msg_cum``.  ``msg_cum`` counts the messages
+    conversation_datetime, conversation_id_is_uuid, block_has_deleted,
+    block_first_msg_cum``.  ``msg_cum`` counts the messages
     of the export up to and including the record.  The chunk column is kept as
     ``_chunk``.
     """
@@ -204,10 +212,25 @@ def sequence_records(rows: DataFrame, config: TransformConfig = DEFAULT_CONFIG)
         "_b_cid": _first_by_ord(F.col("col2"), _usable_meta(config.conversation_id_key)).over(local_block),
         "_b_pcid": _first_by_ord(F.col("col2"), _usable_meta(config.platform_call_id_key)).over(local_block),
         "_b_draw": _first_by_ord(F.col("col2"), _usable_meta(config.datetime_key)).over(local_block),
+        # Dates and identifier shapes are evaluated on metadata records only,
+        # never once per message.
+        "_b_dt": _first_by_ord(
+            F.when(_usable_meta(config.datetime_key), parse_export_datetime(F.col("col2"))),
+            _usable_meta(config.datetime_key),
+        ).over(local_block),
+        "_b_uuid": _first_by_ord(
+            F.when(
+                _usable_meta(config.conversation_id_key),
+                is_uuid(F.col("col2"), config.uuid_pattern),
+            ),
+            _usable_meta(config.conversation_id_key),
+        ).over(local_block),
         "_b_del": F.coalesce(F.bool_or(F.col("_deleted")).over(local_block), F.lit(False)),
         "_b_fm": F.min(F.when(F.col("is_message"), F.col("_lm"))).over(local_block),
     })
-    joined = local.join(_chunk_table(flagged, config), KEY, "inner")
+    # A merge join on the chunk key: the records are already partitioned and
+    # sorted on it, so only the per-chunk table is shuffled to meet them.
+    joined = local.join(_chunk_table(flagged, config).hint("merge"), KEY, "inner")
 
     first_edge = F.col("_ls") == 0
     last_edge = F.col("_ls") == F.col("_chunk_starts")
@@ -230,6 +253,10 @@ def sequence_records(rows: DataFrame, config: TransformConfig = DEFAULT_CONFIG)
         pick("_ce0_cid", "_ce1_cid", F.col("_b_cid")).alias("conversation_id"),
         pick("_ce0_pcid", "_ce1_pcid", F.col("_b_pcid")).alias("platform_call_id"),
         pick("_ce0_draw", "_ce1_draw", F.col("_b_draw")).alias("datetime_raw"),
+        pick("_ce0_dt", "_ce1_dt", F.col("_b_dt")).alias("conversation_datetime"),
+        F.coalesce(pick("_ce0_uuid", "_ce1_uuid", F.col("_b_uuid")), F.lit(False)).alias(
+            "conversation_id_is_uuid"
+        ),
         pick("_ce0_del", "_ce1_del", F.col("_b_del")).alias("block_has_deleted"),
         pick("_ce0_fm", "_ce1_fm", F.col("_msg_off") + F.col("_b_fm")).alias("block_first_msg_cum"),
     )
