@@ -172,3 +172,16 @@ def test_sketches_within_their_bounds(spark):
         for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             ranks = [i + 1 for i, v in enumerate(values) if v == r[col]]
             assert ranks and min(abs(k - q * n) for k in range(ranks[0], ranks[-1] + 1)) <= 0.01 * n + 1
+
+
+def test_streaming_message_table_equals_batch_after_restarts(spark, scratch):
+    rows = tables.export_rows(spark, data_dir("sf0.001"))
+    land = os.path.join(scratch, "landing")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    # Records arrive in three drops, out of ord order; each drop is one restart.
+    for i, piece in enumerate(rows.randomSplit([1.0, 1.0, 1.0], seed=11)):
+        piece.write.mode("overwrite").parquet(os.path.join(land, f"part{i}"))
+        stream = export_streams.export_rows_stream(spark, os.path.join(land, "*"))
+        result = export_streams.stream_clean_messages(spark, stream, out, ck)
+    batch = clean_messages(rows).select(*result.columns)
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
