@@ -30,21 +30,25 @@ def _has_text():
 
 
 def _gaps(messages: DataFrame, time_col: str, keep: list[str]) -> DataFrame:
-    keyed = ordered_scan(
-        _keyed(messages).select(*keep),
-        CONVERSATION_KEY,
+    # Messages without a uid share the group key '' (a uid always holds a
+    # hyphen, so it is never empty); their gaps are nulled afterwards.  One
+    # scan then covers every message, with no union of two plans.
+    grouped = messages.select(*keep).withColumn(
+        "_conversation", F.coalesce(F.col("conversation_uid"), F.lit(""))
+    )
+    scanned = ordered_scan(
+        grouped,
+        ["export_id", "_conversation"],
         time_col,
         "message_sequence",
         tiebreak_chunk=SEQUENCE_CHUNK,
         previous_col="_prev_time",
-    ).withColumn("time_gap_seconds", seconds_between(F.col("_prev_time"), F.col(time_col)))
-    unkeyed = (
-        messages.where(F.col("conversation_uid").isNull())
-        .select(*keep)
-        .withColumn("time_gap_seconds", F.lit(None).cast("double"))
     )
-    cols = [*keep, "time_gap_seconds"]
-    return keyed.select(*cols).unionByName(unkeyed.select(*cols))
+    gap = F.when(
+        F.col("conversation_uid").isNotNull(),
+        seconds_between(F.col("_prev_time"), F.col(time_col)),
+    )
+    return scanned.select(*keep, gap.alias("time_gap_seconds"))
 
 
 def order_keys(time_col: str = "conversation_datetime") -> list:
