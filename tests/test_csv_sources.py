@@ -99,3 +99,12 @@ def test_write_tables_counts_rows(spark, scratch):
         if f.endswith(".csv")
     )
     assert '"[""a"",""b""]"' in text
+
+
+def test_na_tokens_option(spark, scratch):
+    folder = os.path.join(scratch, "files")
+    _write_export(folder, 3, "\n", ["APD1,", "a@b.com,NA", "a@b.com,#N/A", "a@b.com,NAB"])
+    plain = rows_by(read_export(spark, {"\n": [folder]}), "row_num")
+    assert [r["col2"] for r in plain] == [None, "NA", "#N/A", "NAB"]
+    tokens = rows_by(read_export(spark, {"\n": [folder]}, na_tokens=True), "row_num")
+    assert [r["col2"] for r in tokens] == [None, None, None, "NAB"]

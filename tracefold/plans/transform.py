@@ -10,6 +10,7 @@ from tracefold.operators.messages import conversation_summary, messages_from_seq
 from tracefold.operators.quality import assert_valid, run_totals
 from tracefold.operators.records import sequence_records
 from tracefold.plans.common import JobResult, write_and_count
+from tracefold.sources import tables
 from tracefold.sources.storage import checkpoint_root
 
 MESSAGES_TABLE = "clean_messages"
@@ -18,13 +19,16 @@ SUMMARY_TABLE = "conversation_summary"
 
 def transform_job(
     spark: SparkSession,
-    export_rows: DataFrame,
+    export_rows: DataFrame | str,
     out_dir: str,
     config: TransformConfig = DEFAULT_CONFIG,
     fmt: str = "parquet",
 ) -> JobResult:
     """Build, validate and write ``clean_messages`` and ``conversation_summary``.
 
+    ``export_rows`` is the raw record table, or the folder holding
+    ``export_rows.parquet``; ``out_dir`` receives one folder per table.
+
     The message table is checkpointed once (reliably, under the cluster's
     checkpoint folder), so validation, the summary and both writes read the
     same materialised rows and survive the loss of an executor.  If
@@ -32,6 +36,8 @@ def transform_job(
     Returns rows written per table and the run totals (conversations and
     messages).
     """
+    if isinstance(export_rows, str):
+        export_rows = tables.export_rows(spark, export_rows)
     checkpoint_root(spark)
     messages = messages_from_sequence(sequence_records(export_rows, config), config).checkpoint()
     assert_valid(messages)

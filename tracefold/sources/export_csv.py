@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracefold.config import DEFAULT_CONFIG, TransformConfig
-from tracefold.functions.text import strip_leading_bom
+from tracefold.functions.text import is_na_token, strip_leading_bom
 from tracefold.operators.records import sequence_records
 from tracefold.sources.storage import checkpoint_root
 
@@ -85,20 +85,22 @@ def read_export(
     spark: SparkSession,
     folders_by_line_sep: Mapping[str, Sequence[str]],
     config: TransformConfig = DEFAULT_CONFIG,
+    na_tokens: bool = False,
 ) -> DataFrame:
     """Ordered records ``export_id, row_num, col1, col2`` of the export files.
 
     Values are exactly as in the files except that a byte-order mark opening a
-    file is not part of the first record's ``col1``.
+    file is not part of the first record's ``col1``.  Only an empty field is
+    missing; with ``na_tokens=True`` a field that is exactly one of the tokens
+    common CSV readers treat as missing (``NA``, ``null``, ``#N/A``, ...) is
+    read as null too.
     """
     checkpoint_root(spark)
     scanned = scan_export_files(spark, folders_by_line_sep).checkpoint()
     numbered = sequence_records(scanned, config)
-    return numbered.select(
-        "export_id",
-        "row_num",
-        F.when(F.col("row_num") == 1, strip_leading_bom(F.col("col1")))
-        .otherwise(F.col("col1"))
-        .alias("col1"),
-        "col2",
-    )
+    col1 = F.when(F.col("row_num") == 1, strip_leading_bom(F.col("col1"))).otherwise(F.col("col1"))
+    col2 = F.col("col2")
+    if na_tokens:
+        col1 = F.when(~is_na_token(col1), col1)
+        col2 = F.when(~is_na_token(col2), col2)
+    return numbered.select("export_id", "row_num", col1.alias("col1"), col2.alias("col2"))
