@@ -39,6 +39,14 @@ def test_transform_then_reports(spark, scratch):
     assert features.tables["message_time_gaps"] == expected
 
 
+def test_transform_writes_audit_beside_messages(spark, scratch):
+    rows = tables.export_rows(spark, data_dir("sf0.001"))
+    result = transform_job(spark, rows, scratch, audit=True)
+    distinct = rows.select("export_id", "ord").distinct().count()
+    assert result.tables["non_message_records"] + result.tables["clean_messages"] == distinct
+    assert os.path.isdir(os.path.join(scratch, "non_message_records"))
+
+
 def test_reprocess_replaces_only_chosen_exports(spark, scratch):
     rows = tables.export_rows(spark, data_dir("sf0.001"))
     stored = os.path.join(scratch, "stored")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracefold.config import DEFAULT_CONFIG, TransformConfig
+from tracefold.operators.audits import non_message_records
 from tracefold.operators.messages import conversation_summary, messages_from_sequence
 from tracefold.operators.quality import assert_valid, run_totals
 from tracefold.operators.records import sequence_records
@@ -15,6 +16,7 @@ from tracefold.sources.storage import checkpoint_root
 
 MESSAGES_TABLE = "clean_messages"
 SUMMARY_TABLE = "conversation_summary"
+AUDIT_TABLE = "non_message_records"
 
 
 def transform_job(
@@ -23,6 +25,7 @@ def transform_job(
     out_dir: str,
     config: TransformConfig = DEFAULT_CONFIG,
     fmt: str = "parquet",
+    audit: bool = False,
 ) -> JobResult:
     """Build, validate and write ``clean_messages`` and ``conversation_summary``.
 
@@ -34,17 +37,23 @@ def transform_job(
     same materialised rows and survive the loss of an executor.  If
     validation fails nothing is written.  Rerunning replaces earlier output.
     Returns rows written per table and the run totals (conversations and
-    messages).
+    messages).  With ``audit=True`` the records left out of the message table
+    (markers, metadata, noise) are written beside it as ``non_message_records``.
     """
     if isinstance(export_rows, str):
         export_rows = tables.export_rows(spark, export_rows)
     checkpoint_root(spark)
-    messages = messages_from_sequence(sequence_records(export_rows, config), config).checkpoint()
+    seq = sequence_records(export_rows, config)
+    if audit:
+        # Both tables come from the same numbered records, materialised once.
+        seq = seq.checkpoint()
+    messages = messages_from_sequence(seq, config).checkpoint()
     assert_valid(messages)
     summary = conversation_summary(messages)
-    counts = write_and_count(
-        spark, {MESSAGES_TABLE: messages, SUMMARY_TABLE: summary}, out_dir, fmt
-    )
+    outputs = {MESSAGES_TABLE: messages, SUMMARY_TABLE: summary}
+    if audit:
+        outputs[AUDIT_TABLE] = non_message_records(seq, config)
+    counts = write_and_count(spark, outputs, out_dir, fmt)
     overall = run_totals(summary).where(F.col("export_id").isNull()).first()
     totals = {
         "conversations": int(overall["conversations"]) if overall else 0,
