@@ -1,4 +1,7 @@
-"""Raw export CSV files and the CSV output tables keep every byte of text."""
+"""Raw export CSV files and the CSV output tables keep every byte of text.
+
+All addresses, texts and identifiers written here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Date parsing and text predicates on hand-written values."""
+"""Date parsing and text predicates on hand-written values.
+
+All addresses, texts and identifiers written here are made up for the tests.
+"""
 
 from __future__ import annotations
 

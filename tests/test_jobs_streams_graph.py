@@ -1,4 +1,7 @@
-"""Jobs, streaming restarts, sender components and sketch accuracy."""
+"""Jobs, streaming restarts, sender components and sketch accuracy.
+
+All addresses, texts and identifiers written here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Physical plans stay JVM-side and shuffle the raw rows once; table laws hold."""
+"""Physical plans stay JVM-side and shuffle the raw rows once; table laws hold.
+
+All addresses, texts and identifiers written here are made up for the tests.
+"""
 
 from __future__ import annotations
 

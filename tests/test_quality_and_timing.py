@@ -1,4 +1,7 @@
-"""Validation, run totals, timing on real per-message times, and the feed."""
+"""Validation, run totals, timing on real per-message times, and the feed.
+
+All addresses, texts and identifiers written here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -4,6 +4,9 @@ The reference statements compute each result the direct way (whole-export
 windows in DuckDB); the Spark plans use chunked scans, partial aggregation and
 joins.  Both run over the full tables of the small scale and of the table set
 with nulls, copies and repeated keys.
+
+
+All addresses, texts and identifiers written here are made up for the tests.
 """
 
 from __future__ import annotations

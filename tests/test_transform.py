@@ -1,4 +1,7 @@
-"""The export transform on hand-written exports."""
+"""The export transform on hand-written exports.
+
+All addresses, texts and identifiers written here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -2,7 +2,7 @@
 is shaped (repeated records, reused markers, conflicting or late metadata).
 
 Nothing here repairs a value; each audit reports records or blocks as they
-are, so a reviewer can see every decision the transform made.
+are, so an investigator can see every decision the transform made.
 """
 
 from __future__ import annotations
