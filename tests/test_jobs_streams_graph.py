@@ -196,3 +196,23 @@ def test_streaming_message_table_equals_batch_after_restarts(spark, scratch):
         result = export_streams.stream_clean_messages(spark, stream, out, ck)
     batch = clean_messages(rows).select(*result.columns)
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_slice_merge_is_idempotent_on_replay(spark, scratch):
+    from tracefold.streaming.merge import merge_into_slices
+
+    events = tables.message_feed(spark, data_dir("sf0.001")).withColumn(
+        "event_slice", F.expr("event_id div 100")
+    )
+    path = os.path.join(scratch, "events")
+
+    def combine(rows):
+        return rows.dropDuplicates(["event_id"])
+
+    merge_into_slices(spark, events, path, ["event_slice"], combine)
+    once = sorted(map(tuple, spark.read.parquet(path).select("event_id", "kind").collect()))
+    # The same batch delivered again, as after a failure between write and commit.
+    merge_into_slices(spark, events, path, ["event_slice"], combine)
+    twice = sorted(map(tuple, spark.read.parquet(path).select("event_id", "kind").collect()))
+    assert once == twice
+    assert len(once) == events.select("event_id").distinct().count()

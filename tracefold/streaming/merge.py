@@ -1,0 +1,59 @@
+"""Merge micro-batches into a keyed table without streaming state.
+
+A table maintained by a stream is partitioned by a *slice* of its key (a range
+of the key's values).  Each micro-batch reads only the slices its rows fall
+into, combines their stored rows with the batch, and replaces those slices with
+dynamic partition overwrite.  The cost of a batch is bounded by the batch and
+the slices it touches, no state grows with the history of the stream, and
+because the combination is idempotent (merging a batch twice gives the same
+rows), a batch replayed after a failure leaves the table as one clean run
+would.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tracefold.sources.storage import checkpoint_root
+
+
+def read_sliced(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The stored table with ``schema`` (slice columns included), or None before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def merge_into_slices(
+    spark: SparkSession,
+    arriving: DataFrame,
+    path: str,
+    slice_cols: list[str],
+    combine: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Combine ``arriving`` with the stored rows of the slices it touches; replace them.
+
+    ``arriving`` must already carry the slice columns and the stored schema's
+    columns.  ``combine`` turns stored rows plus arriving rows into the new
+    content of those slices and must be idempotent.  Returns the merged rows.
+    """
+    checkpoint_root(spark)
+    touched = arriving.select(*slice_cols).distinct()
+    stored = read_sliced(spark, path, arriving.schema)
+    rows = arriving
+    if stored is not None:
+        rows = stored.join(touched, slice_cols, "left_semi").unionByName(arriving)
+    # Cutting the lineage lets the touched slices be replaced in place.
+    merged = combine(rows).checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*slice_cols)
+        .parquet(path)
+    )
+    return merged
