@@ -216,3 +216,19 @@ def test_slice_merge_is_idempotent_on_replay(spark, scratch):
     twice = sorted(map(tuple, spark.read.parquet(path).select("event_id", "kind").collect()))
     assert once == twice
     assert len(once) == events.select("event_id").distinct().count()
+
+
+def test_streamed_sessions_merge_late_posts(spark, scratch):
+    from tracefold.operators.feed import conversation_sessions, posts
+
+    feed = tables.message_feed(spark, data_dir("sf0.001"))
+    land = os.path.join(scratch, "landing")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    # Three drops in random order, so later drops bring posts that fall
+    # between, before and after sessions already stored.
+    for i, piece in enumerate(feed.randomSplit([1.0, 1.0, 1.0], seed=17)):
+        piece.write.mode("overwrite").parquet(os.path.join(land, f"part{i}"))
+        stream = feed_streams.feed_stream(spark, os.path.join(land, "*"))
+        result = feed_streams.stream_conversation_sessions(spark, stream, out, ck)
+    batch = conversation_sessions(posts(feed)).select(*result.columns)
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
