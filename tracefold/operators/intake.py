@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracefold.config import DEFAULT_CONFIG
 from tracefold.functions.dates import day_of
 
 MANIFEST_COLUMNS = ["export_id", "file_name", "custodian_email", "source_platform", "matter_code"]
@@ -37,29 +38,31 @@ def export_message_stats(messages: DataFrame) -> DataFrame:
     )
 
 
-def export_inventory(seq: DataFrame, messages: DataFrame, exports: DataFrame) -> DataFrame:
-    """One intake row per export found in the raw records."""
-    records = seq.groupBy("export_id").agg(
+def export_inventory(
+    seq: DataFrame, exports: DataFrame, deleted_marker: str = DEFAULT_CONFIG.deleted_marker
+) -> DataFrame:
+    """One intake row per export found in the raw records.
+
+    Every count comes from one aggregation over the numbered records (message
+    figures are conditional aggregates over message records), so the records
+    are read once; only one row per export meets the manifest.
+    """
+    message = F.col("is_message")
+    deleted = message & (F.coalesce(F.col("col2"), F.lit("")) == F.lit(deleted_marker))
+    dated = F.when(message, F.col("conversation_datetime"))
+    per_export = seq.groupBy("export_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.max("conv_seq").alias("blocks"),
+        F.count_if(message).alias("messages"),
+        F.count_if(deleted).alias("deleted_messages"),
+        F.count_distinct(F.when(message, F.col("col1"))).alias("senders"),
+        F.min(dated).alias("first_datetime"),
+        F.max(dated).alias("last_datetime"),
     )
-    senders = messages.groupBy("export_id").agg(F.count_distinct("sender_email").alias("senders"))
-    stats = export_message_stats(messages)
-    out = (
-        records.join(manifest(exports), "export_id", "left")
-        .join(stats, "export_id", "left")
-        .join(senders, "export_id", "left")
-    )
-    zero = F.lit(0).cast("long")
-    return out.select(
+    return per_export.join(manifest(exports), "export_id", "left").select(
         "export_id", "file_name", "custodian_email", "source_platform", "matter_code",
-        "records",
-        "blocks",
-        F.coalesce("messages", zero).alias("messages"),
-        F.coalesce("deleted_messages", zero).alias("deleted_messages"),
-        F.coalesce("senders", zero).alias("senders"),
-        "first_datetime",
-        "last_datetime",
+        "records", "blocks", "messages", "deleted_messages", "senders",
+        "first_datetime", "last_datetime",
     )
 
 

@@ -226,8 +226,7 @@ def deleted_message_context(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    seq = sequence_records(_rows(spark, folder))
-    return intake.export_inventory(seq, msg.messages_from_sequence(seq), tables.exports(spark, folder))
+    return intake.export_inventory(sequence_records(_rows(spark, folder)), tables.exports(spark, folder))
 
 
 def activity_rollup(spark: SparkSession, folder: str) -> DataFrame:
