@@ -11,8 +11,6 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.helpers import rows_by
-from tracefold import schemas
 from tracefold.operators import approx, graph
 from tracefold.operators.messages import clean_messages
 from tracefold.plans.analysis import features_job, investigation_job

@@ -9,7 +9,6 @@ the session's checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracefold.operators import approx, audits, blocks, feed, graph, intake, quality, reports, timing
 from tracefold.operators import messages as msg
@@ -389,4 +388,4 @@ def stream_clean_messages(spark: SparkSession, folder: str) -> DataFrame:
     return se.stream_clean_messages(spark, stream, out, ckpt)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
+__all__ = [name for name in dir() if not name.startswith("_") and name not in ("DataFrame", "SparkSession")]
