@@ -388,4 +388,9 @@ def stream_clean_messages(spark: SparkSession, folder: str) -> DataFrame:
     return se.stream_clean_messages(spark, stream, out, ckpt)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("DataFrame", "SparkSession")]
+# Every public function defined above is a query of (spark, folder).
+__all__ = sorted(
+    name
+    for name, value in dict(globals()).items()
+    if not name.startswith("_") and callable(value) and getattr(value, "__module__", "") == __name__
+)
