@@ -180,3 +180,28 @@ def deleted_message_context(messages: DataFrame) -> DataFrame:
         "export_id", "row_num", "conversation_uid", "sender_email",
         "prev_sender", "prev_text", "next_sender", "next_text",
     )
+
+
+def export_gaps(seq: DataFrame) -> DataFrame:
+    """Records whose ``ord`` jumps by more than one from the previous record.
+
+    A jump marks lines the exporting reader skipped (blank lines) or records
+    missing from the landed table.  The previous record is found by an
+    equi-join on ``row_num - 1``, so no window spans an export.  Returns
+    ``export_id, row_num, ord, previous_ord, skipped`` with ``skipped`` the
+    number of positions between the two records.
+    """
+    current = seq.select("export_id", "row_num", "ord")
+    previous = seq.select(
+        "export_id",
+        (F.col("row_num") + 1).alias("row_num"),
+        F.col("ord").alias("previous_ord"),
+    )
+    joined = current.join(previous, ["export_id", "row_num"], "inner")
+    return joined.where(F.col("ord") - F.col("previous_ord") > 1).select(
+        "export_id",
+        "row_num",
+        "ord",
+        "previous_ord",
+        (F.col("ord") - F.col("previous_ord") - 1).alias("skipped"),
+    )

@@ -209,6 +209,10 @@ def late_metadata_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return audits.late_metadata_blocks(seq, block_table(seq))
 
 
+def export_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.export_gaps(sequence_records(_rows(spark, folder)))
+
+
 def identifier_quality_by_export(spark: SparkSession, folder: str) -> DataFrame:
     return audits.identifier_quality_by_export(_blocks(spark, folder))
 
