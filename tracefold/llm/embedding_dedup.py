@@ -102,7 +102,7 @@ def embedding_duplicates(
         (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
     )
-    repeated = copies.where("n_links > 0")
+    repeated = copies.where("n_links > 0").checkpoint()
     joined = rows.join(repeated, F.when(usable, F.col("vector")) == F.col("_vector"), "left")
     component = F.coalesce("component_id", "vec_id")
     return joined.select(

@@ -61,6 +61,7 @@ def links_in_groups(
         return result[result["links"] > 0]
 
     sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
+    sizes = sizes.checkpoint()  # as a stored table, so that Spark can split a large group in the join below
     parts = F.ceil(F.col("_size") / part_rows).cast("int")
     blocks = (
         members.join(sizes, "group")

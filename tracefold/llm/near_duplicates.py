@@ -114,6 +114,7 @@ def near_duplicates(
 
     placed = classes.select("id", F.explode("nodes").alias("node"))
     hubs = placed.groupBy("node").agg(F.min("id").alias("b"), F.max("id").alias("_last")).where("b < _last")
+    hubs = hubs.select("node", "b").checkpoint()  # stored, so that Spark can split a large node in the join
     family = connected_components(placed.join(hubs, "node").select(F.col("id").alias("a"), "b"))
     family = family.select(F.col("node").alias("id"), F.col("component").alias("group"))
 
@@ -137,7 +138,8 @@ def near_duplicates(
         "print", "check", F.coalesce("component", "id").alias("class_id"),
         (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    linked = signed.join(result.where("n_links > 0"), ["print", "check"]).select("doc_id", "class_id", "n_links")
+    result = result.where("n_links > 0").checkpoint()
+    linked = signed.join(result, ["print", "check"]).select("doc_id", "class_id", "n_links")
     alone = texts.select("doc_id").join(linked.dropDuplicates(["doc_id"]), "doc_id", "left")
     return alone.select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracefold.llm.shingles import RUN_BYTES, mix, words_of
+from tracefold.sources.storage import checkpoint_root
 
 MIN_WORDS = 20
 SHORT_WORDS = 3
@@ -101,6 +102,7 @@ def remove_repeated_passages(
 
     ``kept`` lists the parts that stay, by their first and end character in the original.
     """
+    checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
 
@@ -116,7 +118,8 @@ def remove_repeated_passages(
     units = texts.where("doc_id IS NOT NULL").mapInPandas(split, "digest long, doc_id long, place int")
     at = F.struct("doc_id", "place")
     earliest = units.groupBy("digest").agg(F.min(at).alias("_first"), F.max(at).alias("_last")).where("_first < _last")
-    repeats = units.join(earliest.select("digest", "_first"), "digest").where(at > F.col("_first"))
+    earliest = earliest.select("digest", "_first").checkpoint()  # stored, so that Spark can split a frequent unit
+    repeats = units.join(earliest, "digest").where(at > F.col("_first"))
     places = repeats.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

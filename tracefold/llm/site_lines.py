@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracefold.sources.storage import checkpoint_root
+
 RATIO, MIN_PAGES = 0.3, 3
 _HIDDEN = r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->"
 _BLOCK = (
@@ -42,6 +44,7 @@ def drop_site_boilerplate(
     Each row counts as a page.  A page whose URL is null or has no host keeps all its
     lines; null HTML has none.
     """
+    checkpoint_root(pages.sparkSession)
     host = F.lower(F.try_parse_url(F.col(url_col), F.lit("HOST")))
     lines = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), visible_lines(F.col(html_col)).alias("_lines"))
     sited = lines.where("host IS NOT NULL")
@@ -51,6 +54,7 @@ def drop_site_boilerplate(
     common = common.join(totals, "host").where(F.col("_holding") > ratio * F.col("_pages"))
     # At most (lines of an average page / ratio) lines of a host can be that common.
     common = common.groupBy("host").agg(F.collect_set("_line").alias("_common"))
+    common = common.checkpoint()  # stored, so that Spark can split a large host in the join below
     kept = F.when(
         F.col("_common").isNotNull(),
         F.filter("_lines", lambda line: ~F.array_contains("_common", F.xxhash64(line))),
