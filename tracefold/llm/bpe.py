@@ -29,6 +29,8 @@ from tracefold.llm.tokenizer import SPLIT_PATTERN, parse_ranks, rank_file
 
 #: Encoded pre-tokens that a Python worker remembers, and the longest it remembers.
 REMEMBERED, REMEMBERED_LENGTH = 300_000, 64
+#: Texts are encoded in runs of about this many characters, which bounds a worker's memory.
+RUN_CHARS = 6_000_000
 #: In the list of tokens: the end of a pre-token, and a token that has been merged away.
 BORDER, GONE = 2**31 - 1, -1
 
@@ -224,8 +226,10 @@ def encode_documents(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = encoder(content)
         for batch in batches:
-            ids = bpe.encode_all(batch["text"].tolist())
-            yield batch[["doc_id"]].assign(token_ids=ids, decoded=[bpe.decode(x) for x in ids])
+            runs = batch["text"].str.len().cumsum() // RUN_CHARS
+            for _, run in batch.groupby(runs):
+                ids = bpe.encode_all(run["text"].tolist())
+                yield run[["doc_id"]].assign(token_ids=ids, decoded=[bpe.decode(x) for x in ids])
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     chosen = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
