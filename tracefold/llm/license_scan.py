@@ -85,7 +85,7 @@ def scan_licenses(
     places = F.sequence(F.lit(0), F.greatest(F.size("_words") - SHINGLE, F.lit(0)), F.lit(STEP))
     windows = F.transform(
         places,
-        lambda at: F.struct(at.alias("_at"), *[_shingle(F.col("_words"), at + k).alias(f"_s{k}") for k in range(STEP)]),
+        lambda at: F.struct(at.alias("_at"), *[F.coalesce(_shingle(F.col("_words"), at + k), F.lit(-1)).alias(f"_s{k}") for k in range(STEP)]),
     )
     bands = _bands([F.col(f"_s{k}") for k in range(STEP)])
     met = F.lit(False)
