@@ -100,8 +100,9 @@ def drop_repeats(
     repeated = repeat_filter(prints, "_same", filter_bits).checkpoint()
     keepers = with_maybe_repeated(prints, "_same", repeated, filter_bits).where("_maybe")
     keepers = keepers.groupBy("_same").agg(F.max("_keep").alias("_keep"))
-    tested = docs.withColumn("_digest", text_digest(text_col))
-    tested = with_maybe_repeated(tested, "_digest", repeated, filter_bits)
-    stays = (F.col("_digest") == F.col("_same")) & F.col(id_col).eqNullSafe(F.col("_keep"))
+    # The row travels as one column, so its own names cannot clash with those used here.
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), text_digest(text_col).alias("_digest"))
+    tested = with_maybe_repeated(rows, "_digest", repeated, filter_bits)
+    stays = (F.col("_digest") == F.col("_same")) & F.col("_id").eqNullSafe(F.col("_keep"))
     best = tested.where("_maybe").join(keepers, stays, "left_semi").dropDuplicates(["_digest"])
-    return tested.where("NOT _maybe").unionByName(best).select(*docs.columns)
+    return tested.where("NOT _maybe").unionByName(best).select("_row.*")

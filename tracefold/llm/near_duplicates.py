@@ -149,5 +149,5 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
     found = near_duplicates(docs, id_col, text_col, **settings)
-    dropped = found.where("class_id != doc_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    dropped = found.where("class_id != doc_id").select(F.col("doc_id").alias(id_col))
+    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)

@@ -76,11 +76,10 @@ def without_repeats(text: str, repeated: np.ndarray, min_words: int) -> tuple[st
     _, _, _, words, starts = next(units_of([text]))
     gone = np.zeros(len(words), bool)
     gone[repeated] = True
+    # Longer units on both sides decide about short ones; beyond the text's ends nothing is gone.
     long = np.flatnonzero(words >= SHORT_WORDS)
-    if len(long):  # short units follow the longer ones on both sides
-        before = long[np.maximum(np.searchsorted(long, np.arange(len(words)), "right") - 1, 0)]
-        after = long[np.minimum(np.searchsorted(long, np.arange(len(words))), len(long) - 1)]
-        gone = gone[before] & gone[after]
+    known, place = np.concatenate([[False], gone[long], [False]]), np.arange(len(words))
+    gone = known[np.searchsorted(long, place, "right")] & known[np.searchsorted(long, place) + 1]
     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(int)))
     raw = text.encode("utf-8", "replace")
     bounds, kept, removed, at = [*starts.tolist(), len(raw)], [], 0, 0
