@@ -5,6 +5,7 @@ All addresses, texts and identifiers written here are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import defaultdict
 
@@ -16,6 +17,7 @@ from tracefold.operators.messages import clean_messages
 from tracefold.plans.analysis import features_job, investigation_job
 from tracefold.plans.reprocess import read_stored_messages, reprocess_exports, store_messages
 from tracefold.plans.transform import transform_job
+from tracefold.schemas import MESSAGE_FEED
 from tracefold.sources import tables
 from tracefold.streaming import exports as export_streams
 from tracefold.streaming import feed as feed_streams
@@ -69,6 +71,29 @@ def _split_feed(spark, folder, parts):
     return pieces
 
 
+def test_reprocess_removes_vanished_rows(spark, scratch):
+    rows = spark.createDataFrame(
+        [(e, n, c, "text") for e in (1, 2, 3) for n, c in enumerate(["APD1", "ann@x.example", "bo@x.example"], 1)],
+        "export_id long, ord long, col1 string, col2 string",
+    )
+    stored = f"{scratch}/vanishing"
+    store_messages(clean_messages(rows), stored)
+    left = rows.where("export_id = 3 OR (export_id = 1 AND ord < 3)")  # export 2 is empty now
+    for _ in range(2):
+        table = reprocess_exports(spark, left, stored, [1, 2])
+        assert sorted((r["export_id"], r["row_num"]) for r in table.collect()) == [(1, 2), (3, 2), (3, 3)]
+
+
+def test_late_posts_are_dropped_however_the_input_is_cut(spark, scratch):
+    hour = dt.datetime(2022, 5, 1, 10)
+    rows = [
+        (n, "post", None, "c", "ann@x.example", hour + dt.timedelta(minutes=30), hour + dt.timedelta(minutes=m), "t")
+        for n, m in enumerate([31, 119, 120, 121, 600])
+    ]
+    kept = feed_streams.hourly_posts_watermarked(spark.createDataFrame(rows, MESSAGE_FEED)).collect()
+    assert [(r["hour"], r["posts"]) for r in kept] == [(hour, 3)]
+
+
 def test_feed_streams_resume_after_stop(spark, scratch):
     land = os.path.join(scratch, "landing")
     pieces = _split_feed(spark, land, 2)

@@ -17,12 +17,13 @@ from tracefold.operators.messages import clean_messages, conversation_summary
 from tracefold.operators.quality import ValidationError
 
 BASIC = [
-    ("APD1", ""),
-    ("Conversation Identifier:", "uuid-1"),
-    ("Platform Call ID:", "platform-1"),
-    ("Date and time:", "10/10/19 4:10:12 PM"),
-    ("a@b.com", "hello"),
-    ("c@d.com", "[Deleted Message]"),
+    ("APD40", None),
+    ("Date and time:", "6/2/21 9:05:30 AM"),
+    ("lena@harbor.example", "The crates are on the quay"),
+    ("omar@harbor.example", "Which gate?"),
+    ("lena@harbor.example", "[Deleted Message]"),
+    ("Platform Call ID:", "call-9"),
+    ("Conversation Identifier:", "case-77"),
 ]
 
 
@@ -47,7 +48,7 @@ def test_run_totals(spark):
     rows = export_rows(spark, BASIC).unionByName(export_rows(spark, BASIC, export_id=2))
     totals = rows_by(quality.run_totals(conversation_summary(clean_messages(rows))), "export_id")
     assert [(t["export_id"], t["conversations"], t["messages"]) for t in totals] == [
-        (None, 2, 4), (1, 1, 2), (2, 1, 2)
+        (None, 2, 6), (1, 1, 3), (2, 1, 3)
     ]
 
 
@@ -55,7 +56,7 @@ def _timed_messages(spark, offsets, texts=None):
     base = dt.datetime(2022, 5, 1, 12, 0, 0)
     texts = texts or ["x"] * len(offsets)
     data = [
-        (1, f"APD1-1", "a@b.com", base + dt.timedelta(seconds=o) if o is not None else None, i + 1, i + 1, t)
+        (1, f"APD1-1", "lena@harbor.example", base + dt.timedelta(seconds=o) if o is not None else None, i + 1, i + 1, t)
         for i, (o, t) in enumerate(zip(offsets, texts))
     ]
     df = spark.createDataFrame(
@@ -101,8 +102,8 @@ def test_feed_state_applies_deletions_and_ignores_orphans(spark):
     t = dt.datetime(2022, 1, 1, 10, 0, 0)
     later = dt.datetime(2022, 1, 2, 10, 0, 0)
     events = [
-        (1, "post", None, "c1", "a@b.com", t, t, "hi"),
-        (1, "post", None, "c1", "a@b.com", t, t, "hi"),
+        (1, "post", None, "c1", "lena@harbor.example", t, t, "hi"),
+        (1, "post", None, "c1", "lena@harbor.example", t, t, "hi"),
         (2, "post", None, "c1", "B@b.com", t + dt.timedelta(seconds=30), later, "yo"),
         (3, "delete", 2, "c1", "B@b.com", t + dt.timedelta(seconds=90), later, None),
         (4, "delete", 2, "c1", "B@b.com", t + dt.timedelta(seconds=60), later, None),

@@ -16,12 +16,13 @@ from tracefold.operators.records import sequence_records
 from tracefold.schemas import CLEAN_MESSAGE_COLUMNS
 
 BASIC = [
-    ("APD1", ""),
-    ("Conversation Identifier:", "uuid-1"),
-    ("Platform Call ID:", "platform-1"),
-    ("Date and time:", "10/10/19 4:10:12 PM"),
-    ("a@b.com", "hello"),
-    ("c@d.com", "[Deleted Message]"),
+    ("APD40", None),
+    ("Date and time:", "6/2/21 9:05:30 AM"),
+    ("lena@harbor.example", "The crates are on the quay"),
+    ("omar@harbor.example", "Which gate?"),
+    ("lena@harbor.example", "[Deleted Message]"),
+    ("Platform Call ID:", "call-9"),
+    ("Conversation Identifier:", "case-77"),
 ]
 
 EDGE = [
@@ -53,22 +54,22 @@ def test_basic_export(spark):
     msgs = clean_messages(export_rows(spark, BASIC))
     assert msgs.columns == CLEAN_MESSAGE_COLUMNS
     rows = rows_by(msgs, "row_num")
-    assert [r["message_sequence"] for r in rows] == [1, 2]
-    assert [r["message_status"] for r in rows] == ["normal", "deleted"]
+    assert [r["message_sequence"] for r in rows] == [1, 2, 3]
+    assert [r["message_status"] for r in rows] == ["normal", "normal", "deleted"]
     assert all(r["has_deleted_in_conversation"] for r in rows)
-    assert [r["row_num"] for r in rows] == [5, 6]
-    assert [r["message_len"] for r in rows] == [5, 17]
+    assert [r["row_num"] for r in rows] == [3, 4, 5]
+    assert [r["message_len"] for r in rows] == [26, 11, 17]
     first = rows[0]
-    assert first["conversation_uid"] == "APD1-1"
-    assert first["conversation_id"] == "uuid-1"
+    assert first["conversation_uid"] == "APD40-1"
+    assert first["conversation_id"] == "case-77"
     assert first["conversation_id_is_uuid"] is False
-    assert first["platform_call_id"] == "platform-1"
-    assert first["conversation_datetime"] == dt.datetime(2019, 10, 10, 16, 10, 12)
+    assert first["platform_call_id"] == "call-9"
+    assert first["conversation_datetime"] == dt.datetime(2021, 6, 2, 9, 5, 30)
 
     summary = rows_by(conversation_summary(msgs), "conv_seq")
     assert len(summary) == 1
-    assert summary[0]["message_count"] == 2
-    assert summary[0]["participants"] == ["a@b.com", "c@d.com"]
+    assert summary[0]["message_count"] == 3
+    assert summary[0]["participants"] == ["lena@harbor.example", "omar@harbor.example"]
     assert summary[0]["deleted_count"] == 1
     assert summary[0]["has_deleted_messages"] is True
 
@@ -119,9 +120,9 @@ def test_edge_cases_any_chunking(spark, chunk_size):
 def test_byte_order_mark_only_opens_an_export(spark):
     records = [
         ("﻿APD3", None),
-        ("a@b.com", "x"),
+        ("lena@harbor.example", "x"),
         ("﻿APD4", None),  # not at the start of the export: not a marker
-        ("a@b.com", "y"),
+        ("lena@harbor.example", "y"),
     ]
     seq = rows_by(sequence_records(export_rows(spark, records), TransformConfig(chunk_size=2)), "row_num")
     assert [r["is_conv_start"] for r in seq] == [True, False, False, False]
@@ -134,15 +135,15 @@ def test_byte_order_mark_only_opens_an_export(spark):
 def test_marker_rules(spark):
     records = [
         ("APD١٢", None),  # Arabic-Indic digits count
-        ("a@b.com", "1"),
+        ("lena@harbor.example", "1"),
         ("APD5 ", None),  # trailing space: not a marker
         ("apd5", None),
         ("APD5\n", None),
         ("APD", None),
         (None, None),
-        ("a@b.com ", "trailing space: not a message"),
-        ("Name <a@b.com>", "display form: not a message"),
-        ("a@b.com", "2"),
+        ("lena@harbor.example ", "trailing space: not a message"),
+        ("Name <lena@harbor.example>", "display form: not a message"),
+        ("lena@harbor.example", "2"),
     ]
     seq = rows_by(sequence_records(export_rows(spark, records)), "row_num")
     assert [r["is_conv_start"] for r in seq] == [True] + [False] * 9

@@ -14,19 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tracefold.sources.storage import checkpoint_root
+from tracefold.sources.storage import checkpoint_root, read_if_present
 
 
 def read_sliced(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The stored table with ``schema`` (slice columns included), or None before the first batch."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    return read_if_present(spark, path, schema)
 
 
 def merge_into_slices(
