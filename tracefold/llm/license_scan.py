@@ -77,8 +77,10 @@ def scan_licenses(
     # Runs of up to STEP shingles at every offset: what a window can hold of a template.
     runs = templates.select("license", "_own", F.explode(F.sequence(F.lit(1 - STEP), F.size("_own") - 1)).alias("_at"))
     held = [F.when(F.col("_at") + k >= 0, F.get("_own", F.greatest(F.col("_at") + k, F.lit(0)))) for k in range(STEP)]
-    values = F.array(*[F.struct(F.lit(n).alias("band"), x.alias("value")) for n, x in enumerate(_bands(held))])
-    known = [tuple(row) for row in runs.select("license", F.inline(values)).distinct().collect()]
+    held = runs.select("license", *[shingle.alias(f"_s{k}") for k, shingle in enumerate(held)])
+    shingles = [F.col(f"_s{k}") for k in range(STEP)]
+    values = F.array(*[F.struct(F.lit(n).alias("band"), x.alias("value")) for n, x in enumerate(_bands(shingles))])
+    known = [tuple(row) for row in held.select("license", F.inline(values)).distinct().collect()]
     wanted = [sorted({value for _, band, value in known if band == n and value is not None}) for n in range(BANDS)]
 
     words = docs.select(F.col(id_col).alias("doc_id"), _words(F.col(text_col)).alias("_words"))
@@ -87,7 +89,7 @@ def scan_licenses(
         places,
         lambda at: F.struct(at.alias("_at"), *[F.coalesce(_shingle(F.col("_words"), at + k), F.lit(-1)).alias(f"_s{k}") for k in range(STEP)]),
     )
-    bands = _bands([F.col(f"_s{k}") for k in range(STEP)])
+    bands = _bands(shingles)
     met = F.lit(False)
     for band, found in zip(bands, wanted, strict=True):
         met = met | band.isin(found)
