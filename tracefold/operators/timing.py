@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracefold.functions.dates import seconds_between
-from tracefold.operators.scan import NULL_TIME_KEY, chunked_scan, epoch_micros, ordered_scan
+from tracefold.operators.scan import ordered_scan
+from tracefold.sources.storage import checkpoint_root
 
 CONVERSATION_KEY = ["export_id", "conversation_uid"]
 
@@ -128,35 +129,22 @@ def order_messages(messages: DataFrame, time_col: str = "conversation_datetime")
     """Every message with its dense, unique position in review order.
 
     Order: export, conversation uid as text (nulls last), time (nulls last),
-    sequence, row number.  Positions inside an export come from
-    ``chunked_scan`` (conversation, time and sequence slices); exports are
-    then shifted by the message counts of all earlier exports, a table of one
-    row per export.
+    sequence, row number.  One range shuffle on this whole key, which no two
+    messages share, splits exports and conversations of any size.  The sorted
+    rows are stored, so that their places hold, and each partition is shifted by
+    the rows of the partitions before it, a table of one row per partition.
     """
-    t = F.col(time_col)
-    uid = F.col("conversation_uid")
-    keyed = messages.select(
-        "export_id", "row_num", "conversation_uid", time_col, "message_sequence"
-    ).withColumns({
-        "_u_null": uid.isNull(),
-        "_u": F.coalesce(uid, F.lit("")),
-        "_t": F.coalesce(epoch_micros(t), F.lit(NULL_TIME_KEY)).cast("long"),
-        "_s": F.floor(F.col("message_sequence") / F.lit(SEQUENCE_CHUNK)).cast("long"),
-    })
-    order = [uid.isNull(), uid, t.isNull(), t, F.col("message_sequence"), F.col("row_num")]
-    within = chunked_scan(
-        keyed, ["export_id"], ["_u_null", "_u", "_t", "_s"], order, position_col="_pos"
-    )
-    per_export = messages.groupBy("export_id").agg(F.count(F.lit(1)).alias("_n"))
-    all_exports = Window.orderBy("export_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_export.select(
-        "export_id", F.coalesce(F.sum("_n").over(all_exports), F.lit(0)).cast("long").alias("_base")
-    )
-    return within.join(offsets, "export_id").select(
-        "export_id",
-        "row_num",
-        "conversation_uid",
-        time_col,
-        "message_sequence",
-        (F.col("_base") + F.col("_pos")).alias("position"),
+    checkpoint_root(messages.sparkSession)
+    columns = ["export_id", "row_num", "conversation_uid", time_col, "message_sequence"]
+    order = order_keys(time_col)
+    ranged = messages.select(*columns).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id holds the partition's number above its lowest 33 bits, and the row's place in them.
+    placed = ranged.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("_partition", F.shiftright("_id", 33))
+    sizes = placed.groupBy("_partition").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_partition", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(offsets), "_partition").select(
+        *columns, (F.col("_before") + place + 1).alias("position")
     )

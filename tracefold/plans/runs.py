@@ -18,7 +18,9 @@ from tracefold.plans.analysis import feed_features_job as _feed_features_job
 from tracefold.plans.transform import transform_job as _transform_job
 from tracefold.sources import tables
 from tracefold.sources.message_csv import write_tables as _write_tables
-from tracefold.sources.storage import fresh_folder
+from tracefold.sources.storage import checkpoint_root, fresh_folder
+
+_TIMING_COLUMNS = ["export_id", "row_num", "conversation_uid", "conversation_datetime", "message_sequence"]
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +31,12 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return msg.clean_messages(_rows(spark, folder))
 
 
+def _stored_messages(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The message table, or ``columns`` of it, stored for plans that read it more than once."""
+    checkpoint_root(spark)
+    return _messages(spark, folder).select(*(columns or ["*"])).checkpoint()
+
+
 def _blocks(spark: SparkSession, folder: str) -> DataFrame:
     return block_table(sequence_records(_rows(spark, folder)))
 
@@ -146,11 +154,12 @@ def sender_case_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return timing.order_messages(_messages(spark, folder))
+    return timing.order_messages(_stored_messages(spark, folder, *_TIMING_COLUMNS))
 
 
 def message_time_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return timing.message_time_gaps(_messages(spark, folder))
+    columns = [*_TIMING_COLUMNS, "sender_email", "message_status"]
+    return timing.message_time_gaps(_stored_messages(spark, folder, *columns))
 
 
 def conversation_duration(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +167,7 @@ def conversation_duration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def burst_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return timing.burst_activity(_messages(spark, folder))
+    return timing.burst_activity(_stored_messages(spark, folder, *_TIMING_COLUMNS, "message_text"))
 
 
 # Quality.
@@ -222,7 +231,7 @@ def unparsed_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deleted_message_context(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.deleted_message_context(_messages(spark, folder))
+    return audits.deleted_message_context(_stored_messages(spark, folder))
 
 
 # Intake reports joined to the manifest.
@@ -300,7 +309,7 @@ def feed_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the nine output tables as CSV folders; rows written per table."""
-    messages = _messages(spark, folder)
+    messages = _stored_messages(spark, folder)
     nine = {
         "clean_messages": messages,
         "conversation_summary": msg.conversation_summary(messages),
