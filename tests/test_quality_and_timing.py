@@ -128,3 +128,23 @@ def test_sessions_split_on_long_silence(spark):
     sessions = rows_by(feed.conversation_sessions(_feed(spark, events)), "session_start")
     assert [(s["posts"], s["senders"]) for s in sessions] == [(2, 2), (2, 2), (1, 1)]
     assert sessions[1]["session_start"] == t + dt.timedelta(seconds=3601)
+
+
+def test_positions_are_dense_across_large_and_small_exports(spark):
+    # Made-up messages: export 2 holds most rows, and many share a conversation and a time.
+    messages = spark.range(3000).selectExpr(
+        "IF(id % 10 < 8, 2, id % 10) AS export_id",
+        "id AS row_num",
+        "IF(id % 7 = 0, NULL, concat('u-', id % 3)) AS conversation_uid",
+        "IF(id % 5 = 0, NULL, timestamp_ntz '2020-01-01 00:00:00') AS conversation_datetime",
+        "id % 4 AS message_sequence",
+    )
+    rows = timing.order_messages(messages).collect()
+
+    def review_order(r):
+        uid, time = r["conversation_uid"], r["conversation_datetime"]
+        return r["export_id"], uid is None, uid or "", time is None, r["message_sequence"], r["row_num"]
+
+    by_position = sorted(rows, key=lambda r: r["position"])
+    assert [r["position"] for r in by_position] == list(range(1, 3001))
+    assert by_position == sorted(rows, key=review_order)
