@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
+import shutil
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from tracefold.plans.reprocess import read_stored_messages, reprocess_exports, s
 from tracefold.plans.transform import transform_job
 from tracefold.schemas import MESSAGE_FEED
 from tracefold.sources import tables
+from tracefold.streaming import batches
 from tracefold.streaming import exports as export_streams
 from tracefold.streaming import feed as feed_streams
 
@@ -221,24 +224,34 @@ def test_streaming_message_table_equals_batch_after_restarts(spark, scratch):
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
 
 
-def test_slice_merge_is_idempotent_on_replay(spark, scratch):
-    from tracefold.streaming.merge import merge_into_slices
+def test_streams_restore_a_batch_stopped_while_writing(spark, scratch):
+    feed = tables.message_feed(spark, data_dir("sf0.001"))
+    land = os.path.join(scratch, "landing")
+    jobs = {"dedup": feed_streams.stream_feed_dedup, "state": feed_streams.stream_feed_message_state,
+            "late": feed_streams.stream_late_arrivals}
 
-    events = tables.message_feed(spark, data_dir("sf0.001")).withColumn(
-        "event_slice", F.expr("event_id div 100")
-    )
-    path = os.path.join(scratch, "events")
-
-    def combine(rows):
-        return rows.dropDuplicates(["event_id"])
-
-    merge_into_slices(spark, events, path, ["event_slice"], combine)
-    once = sorted(map(tuple, spark.read.parquet(path).select("event_id", "kind").collect()))
-    # The same batch delivered again, as after a failure between write and commit.
-    merge_into_slices(spark, events, path, ["event_slice"], combine)
-    twice = sorted(map(tuple, spark.read.parquet(path).select("event_id", "kind").collect()))
-    assert once == twice
-    assert len(once) == events.select("event_id").distinct().count()
+    def run(name):
+        stream = feed_streams.feed_stream(spark, os.path.join(land, "*"))
+        return jobs[name](spark, stream, os.path.join(scratch, name), os.path.join(scratch, f"ck-{name}"))
+
+    for i, piece in enumerate(feed.randomSplit([1.0, 1.0], seed=23)):
+        piece.write.parquet(os.path.join(land, f"part{i}"))
+        whole = {name: sorted(map(tuple, run(name).collect()), key=str) for name in jobs}
+    for name in jobs:
+        # As if the job had stopped in its second batch, with nothing of it readable yet.
+        shutil.rmtree(os.path.join(scratch, name, "batch_id=1"))
+        for commit in ("1", ".1.crc"):
+            os.remove(os.path.join(scratch, f"ck-{name}", "commits", commit))
+        assert sorted(map(tuple, run(name).collect()), key=str) == whole[name]
+
+
+def test_a_batch_reads_only_the_slices_it_touches(spark, scratch):
+    events = spark.createDataFrame([(n, n // 10) for n in range(100)], "event_id long, part long")
+    batches.write_new_rows(events, scratch, 0, ["event_id"], ["part"])
+    found = batches.earlier_rows(events.where("part = 3"), scratch, 1, ["part"])
+    assert found.count() == 10
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[.*part#\d+L? = 3", plan)
 
 
 def test_streamed_sessions_merge_late_posts(spark, scratch):
