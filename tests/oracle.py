@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tracefold.operators.reference_sql import reference_sql
 
-TABLES = ("export_rows", "exports", "message_feed")
+TABLES = ("export_rows", "exports", "message_feed", "message_times")
 
 
 def duck(data_folder: str, sql: str) -> tuple[list[str], list[dict]]:

@@ -32,7 +32,8 @@ def test_matches_reference_small(spark, name):
 @pytest.mark.parametrize(
     "name",
     ["clean_messages", "conversation_summary", "message_time_gaps", "order_messages",
-     "feed_time_gaps", "metadata_conflicts", "export_inventory", "activity_rollup"],
+     "feed_time_gaps", "metadata_conflicts", "export_inventory", "activity_rollup",
+     "deletion_episodes", "session_summary_by_export", "reply_network", "search_term_report", "sender_pairs_for"],
 )
 def test_matches_reference_odd_rows(spark, name):
     folder = data_dir("odd")

@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracefold.functions.dates import seconds_between
-from tracefold.operators.scan import chunked_scan, epoch_micros, ordered_scan
-
-# Width of the send-time slices a channel is scanned in.
-HOUR_MICROS = 3_600_000_000
+from tracefold.operators.scan import HOUR_MICROS, ordered_scan, session_starts
+from tracefold.sources.storage import checkpoint_root
 
 FEED_COLUMNS = [
     "event_id", "kind", "target_event_id", "conversation_ref", "sender_email",
@@ -128,44 +126,46 @@ def conversation_sessions(posts_df: DataFrame, gap_seconds: int = SESSION_GAP_SE
     """Split each channel's posts into sessions separated by long silences.
 
     Posts with a send time are ordered by ``sent_at`` then ``event_id``; a post
-    more than ``gap_seconds`` after the previous one starts a session.  A
-    post's session start is the latest start at or before it (times only
-    grow along the order), found with a chunked running maximum.  Returns
+    more than ``gap_seconds`` after the previous one starts a session.  Returns
     ``conversation_ref, session_start, session_end, posts, senders``.
     """
     dated = posts_df.where(F.col("sent_at").isNotNull()).select(
         "event_id", "conversation_ref", "sender_email", "sent_at"
     )
-    with_prev = ordered_scan(
-        dated,
-        ["conversation_ref"],
-        "sent_at",
-        "event_id",
-        time_bucket_micros=HOUR_MICROS,
-        previous_col="_prev_sent",
-    )
-    starts = with_prev.withColumn(
-        "_start",
-        F.when(
-            F.col("_prev_sent").isNull()
-            | (seconds_between(F.col("_prev_sent"), F.col("sent_at")) > F.lit(float(gap_seconds))),
-            F.col("sent_at"),
-        ),
-    ).withColumn(
-        "_bucket",
-        F.floor(epoch_micros(F.col("sent_at")) / F.lit(HOUR_MICROS)).cast("long"),
-    )
-    sessioned = chunked_scan(
-        starts,
-        ["conversation_ref"],
-        ["_bucket"],
-        [F.col("sent_at"), F.col("event_id")],
-        running_max=F.col("_start"),
-        position_col="_pos",
-        running_max_col="session_start",
-    )
+    sessioned = session_starts(dated, ["conversation_ref"], "sent_at", "event_id", gap_seconds)
     return sessioned.groupBy("conversation_ref", "session_start").agg(
         F.max("sent_at").alias("session_end"),
         F.count(F.lit(1)).alias("posts"),
         F.count_distinct("sender_email").alias("senders"),
     )
+
+
+def deletion_episodes(feed: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """Runs of two or more deletions by one sender, none over ``gap_seconds`` after the last.
+
+    Deletions count over all channels, once each; those without a sender or a send
+    time belong to no episode.  ``deleted_posts`` counts the captured posts that the
+    deletions name, so a deletion that names none adds nothing.
+    """
+    checkpoint_root(feed.sparkSession)
+    known = (F.col("kind") == F.lit("delete")) & F.col("sender_email").isNotNull() & F.col("sent_at").isNotNull()
+    named = feed.where(F.col("kind") == F.lit("post")).select(
+        F.col("event_id").alias("target_event_id"), F.col("event_id").alias("post_id")
+    )
+    deletions = (
+        distinct_events(feed.where(known))
+        .join(named.distinct(), "target_event_id", "left")
+        .select("event_id", "sender_email", "sent_at", "conversation_ref", "post_id")
+        .checkpoint()  # the scan reads it several times
+    )
+    return (
+        session_starts(deletions, ["sender_email"], "sent_at", "event_id", gap_seconds)
+        .groupBy("sender_email", F.col("session_start").alias("episode_start"))
+        .agg(
+            F.max("sent_at").alias("episode_end"),
+            F.count(F.lit(1)).alias("deletions"),
+            F.count_distinct("post_id").alias("deleted_posts"),
+            F.count_distinct("conversation_ref").alias("conversations"),
+        )
+        .where(F.col("deletions") >= 2)
+    )

@@ -8,6 +8,8 @@ so no window is ever partitioned by block.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,10 @@ def _message_rows(seq: DataFrame) -> DataFrame:
     )
 
 
-def messages_from_sequence(seq: DataFrame, config: TransformConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Build ``clean_messages`` from the output of ``sequence_records``.
+def messages_from_sequence(
+    seq: DataFrame, config: TransformConfig = DEFAULT_CONFIG, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Build ``clean_messages`` from the output of ``sequence_records``, plus its columns ``keep``.
 
     The numbered records already carry their block's attributes, so this is a
     filter and a projection: no join and no further shuffle.
@@ -58,6 +62,7 @@ def messages_from_sequence(seq: DataFrame, config: TransformConfig = DEFAULT_CON
         (F.col("msg_cum") - F.col("block_first_msg_cum") + F.lit(1)).alias("message_sequence"),
         "row_num",
         "conv_seq",
+        *keep,
     )
 
 

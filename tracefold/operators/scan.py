@@ -23,7 +23,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracefold.functions.dates import epoch_micros
+from tracefold.functions.dates import epoch_micros, seconds_between
+
+# Width of the time slices that dense times are scanned in.
+HOUR_MICROS = 3_600_000_000
 
 # Larger than any real timestamp in microseconds; puts null times last.
 NULL_TIME_KEY = (1 << 63) - 1
@@ -136,3 +139,28 @@ def ordered_scan(
         previous_col=previous_col,
     )
     return scanned.drop("_ck_t", "_ck_b")
+
+
+def session_starts(
+    df: DataFrame, group_cols: Sequence[str], time_col: str, tiebreak_col: str, gap_seconds: int
+) -> DataFrame:
+    """Add ``session_start``, the first time of the session that each row belongs to.
+
+    A row more than ``gap_seconds`` after the previous one of its group starts a
+    session.  As times only grow along the order, a row's session start is the
+    latest start at or before it, found with a running maximum.  Times and group
+    columns must not be null, and ``tiebreak_col`` must be unique within a group.
+    """
+    t = F.col(time_col)
+    scanned = ordered_scan(
+        df, group_cols, time_col, tiebreak_col, time_bucket_micros=HOUR_MICROS, previous_col="_prev_time"
+    )
+    opens = F.col("_prev_time").isNull() | (seconds_between(F.col("_prev_time"), t) > F.lit(float(gap_seconds)))
+    starts = scanned.withColumns({
+        "_opens": F.when(opens, t),
+        "_hour": F.floor(epoch_micros(t) / F.lit(HOUR_MICROS)).cast("long"),
+    })
+    return chunked_scan(
+        starts, group_cols, ["_hour"], [t, F.col(tiebreak_col)],
+        running_max=F.col("_opens"), running_max_col="session_start",
+    ).select(*df.columns, "session_start")

@@ -1,7 +1,7 @@
 """Every query as a function of ``(spark, folder)``.
 
 ``folder`` holds the intake tables as parquet (``export_rows``, ``exports``,
-``message_feed``).  Each function loads what it needs with declared schemas
+``message_feed``, ``message_times``).  Each function loads what it needs with declared schemas
 and returns a DataFrame; jobs that write output do so in a fresh folder under
 the session's checkpoint folder and return what they wrote.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracefold.operators import approx, audits, blocks, feed, graph, intake, quality, reports, timing
+from tracefold.operators import approx, audits, blocks, feed, graph, intake, quality, replies, reports, search, timing
 from tracefold.operators import messages as msg
 from tracefold.operators.blocks import block_table
 from tracefold.operators.records import sequence_records
@@ -291,6 +291,40 @@ def feed_burst_activity(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_burst_activity(tables.message_feed(spark, folder))
 
 
+def deletion_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.deletion_episodes(tables.message_feed(spark, folder))
+
+
+# Messages with their own send times.
+
+
+def _timed_messages(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    checkpoint_root(spark)
+    messages = msg.messages_from_sequence(sequence_records(_rows(spark, folder)), keep=["ord"])
+    messages = messages.select("export_id", "ord", "row_num", "conv_seq", "sender_email", *columns)
+    return replies.with_send_times(messages, tables.message_times(spark, folder)).checkpoint()
+
+
+def session_summary_by_export(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.session_summary_by_export(_timed_messages(spark, folder, "conversation_uid", "message_status"))
+
+
+def reply_network(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.reply_network(_timed_messages(spark, folder, "message_sequence"))
+
+
+# Given terms and senders.
+
+
+def search_term_report(spark: SparkSession, folder: str) -> DataFrame:
+    return search.search_term_report(_messages(spark, folder))
+
+
+def sender_pairs_for(spark: SparkSession, folder: str) -> DataFrame:
+    columns = ["export_id", "conversation_uid", "sender_email", "message_text"]
+    return search.sender_pairs_for(_stored_messages(spark, folder, *columns, "conv_seq"))
+
+
 # Jobs that write output.
 
 

@@ -32,6 +32,12 @@ MESSAGE_FEED = T.StructType([
     T.StructField("message_text", T.StringType()),
 ])
 
+MESSAGE_TIMES = T.StructType([
+    T.StructField("export_id", T.LongType()),
+    T.StructField("ord", T.LongType()),
+    T.StructField("sent_at", T.TimestampNTZType()),
+])
+
 # A raw export file: two text fields, no header.
 RAW_EXPORT_CSV = T.StructType([
     T.StructField("col1", T.StringType()),

@@ -13,6 +13,7 @@ _DECLARED: dict[str, T.StructType] = {
     "export_rows": schemas.EXPORT_ROWS,
     "exports": schemas.EXPORTS,
     "message_feed": schemas.MESSAGE_FEED,
+    "message_times": schemas.MESSAGE_TIMES,
 }
 
 
@@ -43,3 +44,7 @@ def exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_feed(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "message_feed")
+
+
+def message_times(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "message_times")
