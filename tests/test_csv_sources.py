@@ -5,14 +5,18 @@ All addresses, texts and identifiers written here are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import export_rows, rows_by
+from tracefold.config import TransformConfig
 from tracefold.operators.messages import clean_messages
+from tracefold.plans.transform import transform_csv_exports
 from tracefold.sources.export_csv import read_export
+from tracefold.sources.export_lines import scan_export_lines
 from tracefold.sources.message_csv import read_messages, write_csv_table, write_tables
 
 # Hand-made export text covering quoting, blank lines, short rows and odd bytes.
@@ -50,8 +54,7 @@ def _write_export(folder: str, export_id: int, sep: str, lines: list[str]) -> No
 
 @pytest.mark.parametrize("sep", ["\n", "\r\n"])
 def test_read_export_keeps_values_and_order(spark, scratch, sep):
-    # Blank and whitespace-only lines are skipped by the reader's line handling;
-    # the whitespace-only line is not a record of the export format.
+    # This reader skips empty lines only; scan_export_lines also skips lines of white space.
     lines = [line for line in RECORDS if line.strip() or line == ""]
     folder = os.path.join(scratch, "files")
     _write_export(folder, 7, sep, [line for line in lines if line != "   "])
@@ -111,3 +114,35 @@ def test_na_tokens_option(spark, scratch):
     assert [r["col2"] for r in plain] == [None, "NA", "#N/A", "NAB"]
     tokens = rows_by(read_export(spark, {"\n": [folder]}, na_tokens=True), "row_num")
     assert [r["col2"] for r in tokens] == [None, None, None, "NAB"]
+
+
+@pytest.mark.parametrize("sep", ["\n", "\r\n"])
+def test_lines_of_split_files_make_the_same_records(spark, scratch, sep):
+    _write_export(scratch, 7, sep, RECORDS)
+    want = [(c1, c2.replace("{sep}", sep) if c2 else c2) for c1, c2 in EXPECTED]
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("16", "50", usual):  # cut inside records, between them, and not at all
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = rows_by(scan_export_lines(spark, scratch), "ord")
+            assert [(r["col1"], r["col2"]) for r in got] == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def test_csv_files_to_written_tables(spark, scratch):
+    files, out = os.path.join(scratch, "files"), os.path.join(scratch, "out")
+    lines = ["APD1,", "  ", "Date and time:,2021-03-04 05:06", "", "a@b.com,hello", "b@c.com,"]
+    _write_export(files, 1, "\n", lines)
+    _write_export(files, 2, "\r\n", lines)
+    config = TransformConfig(datetime_format="yyyy-MM-dd HH:mm")
+    for one_line in (False, True):
+        result = transform_csv_exports(spark, files, out, config, one_line_records=one_line)
+        assert result.totals == {"conversations": 2, "messages": 4}
+        got = rows_by(spark.read.parquet(os.path.join(out, "clean_messages")), "export_id", "row_num")
+        assert [(r["row_num"], r["message_text"]) for r in got] == [(3, "hello"), (4, "")] * 2
+        assert {r["conversation_datetime"] for r in got} == {dt.datetime(2021, 3, 4, 5, 6)}
+    _write_export(files, 3, "\n", ["APD1,", "a@b.com,one,two"])
+    with pytest.raises(Exception, match="more than two fields"):
+        transform_csv_exports(spark, files, os.path.join(scratch, "none"))
+    assert not os.path.exists(os.path.join(scratch, "none"))

@@ -38,6 +38,8 @@ class TransformConfig:
     are numbered in.  Each slice is sorted by one task, and one row per slice
     travels through the prefix sum, so the default keeps slices large enough
     for a short offset table and small enough to sort comfortably.
+    ``datetime_format`` is a Spark datetime pattern for exports whose dates are not
+    in the usual ``M/D/YY h:mm:ss AM`` form.
     """
 
     deleted_marker: str = DELETED_MARKER
@@ -47,6 +49,7 @@ class TransformConfig:
     conversation_id_key: str = CONVERSATION_ID_KEY
     platform_call_id_key: str = PLATFORM_CALL_ID_KEY
     datetime_key: str = DATETIME_KEY
+    datetime_format: str | None = None
     chunk_size: int = 1 << 18
 
     @property

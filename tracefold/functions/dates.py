@@ -21,14 +21,19 @@ EXPORT_DATETIME_PATTERN = (
 CENTURY_PIVOT = 69
 
 
-def parse_export_datetime(raw: Column) -> Column:
+def parse_export_datetime(raw: Column, datetime_format: str | None = None) -> Column:
     """Parse export date text into a TIMESTAMP_NTZ, or null when it does not read.
 
     Month 1-12, a day valid for the month, a two-digit year (69-99 -> 1969-1999,
     00-68 -> 2000-2068), hour 1-12 with AM/PM in any case, minute and second
     0-59.  Runs of white space between the date, the time and AM/PM count as
-    one space; anything else gives null.
+    one space; anything else gives null.  With ``datetime_format``, a Spark datetime
+    pattern, text of that form is read instead.
     """
+    if datetime_format is not None:
+        # Read as UTC, so that the session's time zone has no say.
+        instant = F.try_to_timestamp(F.concat(raw, F.lit(" +0000")), F.lit(f"{datetime_format} Z"))
+        return ntz_from_epoch_micros(F.unix_micros(instant))
     matched = F.coalesce(raw.rlike(EXPORT_DATETIME_PATTERN), F.lit(False))
 
     def part(i: int) -> Column:

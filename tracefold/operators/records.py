@@ -180,7 +180,7 @@ def _chunk_table(flagged: DataFrame, config: TransformConfig) -> DataFrame:
         "fm": F.min("fm").over(same_block),
     }).withColumns({
         # Parsed once per edge row: at most two rows per chunk.
-        "dt": parse_export_datetime(F.col("draw")),
+        "dt": parse_export_datetime(F.col("draw"), config.datetime_format),
         "uuid": is_uuid(F.col("cid"), config.uuid_pattern),
     })
     # Back to one row per chunk, with both edges' combined attributes.
@@ -215,7 +215,7 @@ def sequence_records(rows: DataFrame, config: TransformConfig = DEFAULT_CONFIG)
         # Dates and identifier shapes are evaluated on metadata records only,
         # never once per message.
         "_b_dt": _first_by_ord(
-            F.when(_usable_meta(config.datetime_key), parse_export_datetime(F.col("col2"))),
+            F.when(_usable_meta(config.datetime_key), parse_export_datetime(F.col("col2"), config.datetime_format)),
             _usable_meta(config.datetime_key),
         ).over(local_block),
         "_b_uuid": _first_by_ord(

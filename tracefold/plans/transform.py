@@ -12,6 +12,7 @@ from tracefold.operators.quality import assert_valid, run_totals
 from tracefold.operators.records import sequence_records
 from tracefold.plans.common import JobResult, write_and_count
 from tracefold.sources import tables
+from tracefold.sources.export_lines import scan_export_lines
 from tracefold.sources.storage import checkpoint_root
 
 MESSAGES_TABLE = "clean_messages"
@@ -60,3 +61,15 @@ def transform_job(
         "messages": int(overall["messages"]) if overall else 0,
     }
     return JobResult(tables=counts, totals=totals)
+
+
+def transform_csv_exports(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    config: TransformConfig = DEFAULT_CONFIG,
+    fmt: str = "parquet",
+    one_line_records: bool = False,
+) -> JobResult:
+    """The transform job on raw CSV files ``<folder>/export_id=<id>/<file>`` of either line ending."""
+    return transform_job(spark, scan_export_lines(spark, folder, one_line_records), out_dir, config, fmt)
