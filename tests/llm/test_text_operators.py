@@ -16,7 +16,7 @@ from tracefold.llm import toxicity
 from tracefold.llm.bpe import encode_documents
 from tracefold.llm.embedding_dedup import embedding_duplicates
 from tracefold.llm.exact_dedup import drop_repeats, exact_duplicates
-from tracefold.llm.license_scan import scan_licenses
+from tracefold.llm.license_scan import NOTICES, scan_licenses
 from tracefold.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tracefold.llm.packing import pack_documents
 from tracefold.llm.passage_dedup import remove_repeated_passages
@@ -192,6 +192,17 @@ def test_license_notices_are_found_whole(spark, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_every_notice_is_found_alone_at_the_end_and_in_the_middle(spark):
+    rows = []
+    for license, notice in NOTICES.items():
+        for n in range(6):
+            before, after = (" ".join(f"{side}{n}x{k}" for k in range(n + 7)) for side in ("before", "after"))
+            rows += [(license, text) for text in (notice, f"{before} {notice}", f"{before} {notice} {after}")]
+    texts = spark.createDataFrame([(n, text) for n, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {(r["doc_id"], r["license"]) for r in scan_licenses(texts).where("containment = 1").collect()}
+    assert {(n, license) for n, (license, _) in enumerate(rows)} <= got
+
+
 def test_lines_common_on_a_site_are_dropped(spark):
     rows = [(n, f"http://a.example/{n}", f"<nav>Menu</nav><p>Text {n}</p><script>x</script>") for n in range(5)]
     rows += [(9, "http://b.example/", "<p>Menu</p>"), (10, None, "<p>Menu"), (11, "http://a.example/", None)]

@@ -1,26 +1,18 @@
 """Find license notices in texts, with DataFrame functions only.
 
-A text is read through windows of ``WINDOW`` words that overlap by a shingle
-less one word, so every five-word shingle lies in exactly one window.  Each of
-``BANDS`` MinHash bands takes the least of the window's shingle hashes under its
-own order.  A window that shares one of its four shingles with a template meets
-it in some band with probability ``1 - (3/4)**32``, over 99.98 %; windows inside a
-notice meet it for certain.  Only windows met are compared: the share of the
-template's shingles in the text around the window must reach ``CONTAINMENT``.
-
-Templates are few and given by the caller, so their bands travel inside the query.
+Every five-word shingle of a text is looked up among the shingles of the templates,
+so no place that shares one with a template is missed.  Only there is the text around
+compared: the share of the template's shingles in it must reach ``CONTAINMENT``.
+
+Templates are few and given by the caller, so their shingles travel inside the query.
 """
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHINGLE, STEP, BANDS, CONTAINMENT = 5, 4, 32, 0.8
-WINDOW = STEP + SHINGLE - 1
-_ORDERS = [random.Random(band).getrandbits(63) for band in range(BANDS)]
+SHINGLE, CONTAINMENT = 5, 0.8
 
 #: Notices that authors put into their texts, by license identifier.
 NOTICES = {
@@ -52,10 +44,6 @@ def _shingles(words: Column) -> Column:
     return F.array_compact(F.transform(places, lambda start: _shingle(words, start)))
 
 
-def _bands(shingles: list[Column]) -> list[Column]:
-    return [F.least(*[x.bitwiseXOR(F.lit(order)) for x in shingles]) for order in _ORDERS]
-
-
 def scan_licenses(
     docs: DataFrame,
     notices: dict[str, str] | None = None,
@@ -71,45 +59,30 @@ def scan_licenses(
     """
     spark, notices = docs.sparkSession, notices or NOTICES
     templates = spark.createDataFrame(list(notices.items()), "license string, text string")
-    templates = templates.withColumn("_own", F.array_distinct(_shingles(_words(F.col("text")))))
+    templates = templates.select("license", F.array_distinct(_shingles(_words(F.col("text")))).alias("_own"))
+    lookup = templates.select("license", "_own", F.explode("_own").alias("_shingle"))
+    wanted = [row[0] for row in lookup.select("_shingle").distinct().collect()]
     longest = max(len(text.split()) * 2 for text in notices.values())
 
-    # Runs of up to STEP shingles at every offset: what a window can hold of a template.
-    runs = templates.select("license", "_own", F.explode(F.sequence(F.lit(1 - STEP), F.size("_own") - 1)).alias("_at"))
-    held = [F.when(F.col("_at") + k >= 0, F.get("_own", F.greatest(F.col("_at") + k, F.lit(0)))) for k in range(STEP)]
-    held = runs.select("license", *[shingle.alias(f"_s{k}") for k, shingle in enumerate(held)])
-    shingles = [F.col(f"_s{k}") for k in range(STEP)]
-    values = F.array(*[F.struct(F.lit(n).alias("band"), x.alias("value")) for n, x in enumerate(_bands(shingles))])
-    known = [tuple(row) for row in held.select("license", F.inline(values)).distinct().collect()]
-    wanted = [sorted({value for _, band, value in known if band == n and value is not None}) for n in range(BANDS)]
-
     words = docs.select(F.col(id_col).alias("doc_id"), _words(F.col(text_col)).alias("_words"))
-    places = F.sequence(F.lit(0), F.greatest(F.size("_words") - SHINGLE, F.lit(0)), F.lit(STEP))
-    windows = F.transform(
-        places,
-        lambda at: F.struct(at.alias("_at"), *[F.coalesce(_shingle(F.col("_words"), at + k), F.lit(-1)).alias(f"_s{k}") for k in range(STEP)]),
-    )
-    bands = _bands(shingles)
-    met = F.lit(False)
-    for band, found in zip(bands, wanted, strict=True):
-        met = met | band.isin(found)
-    around = F.slice("_words", F.greatest(F.col("_at") - longest, F.lit(0)) + 1, F.lit(2 * longest + WINDOW))
-    near = words.select("doc_id", "_words", F.inline(windows)).where(met)
-    near = near.select("doc_id", "_at", around.alias("_around"), F.array(*bands).alias("_bands"))
-
-    # The few windows met are looked up by band, then compared with the template itself.
-    lookup = spark.createDataFrame(known, "license string, band int, value long")
-    pairs = near.select("doc_id", "_at", "_around", F.posexplode("_bands").alias("band", "value"))
-    pairs = pairs.join(F.broadcast(lookup), ["band", "value"]).join(
-        F.broadcast(templates.select("license", "_own")), "license"
-    )
-    share = F.size(F.array_intersect("_own", _shingles(F.col("_around")))) / F.size("_own")
-    start = F.greatest(F.col("_at") - longest, F.lit(0)) + F.array_position(
-        F.transform(_shingles(F.col("_around")), lambda x: F.array_contains("_own", x)), F.lit(True)
-    ) - 1
-    found = pairs.dropDuplicates(["doc_id", "_at", "license"]).withColumn("containment", share)
+
+    def at_place(start: Column) -> Column:
+        return _shingle(F.col("_words"), start)
+
+    def surroundings(at: Column) -> Column:
+        first = F.greatest(at - longest, F.lit(0))
+        near = F.transform(F.sequence(first, at + longest), at_place)
+        return F.struct(at_place(at).alias("_shingle"), first.alias("_first"), near.alias("_near"))
+
+    places = F.sequence(F.lit(0), F.greatest(F.size("_words") - SHINGLE, F.lit(0)))
+    met = F.filter(places, lambda at: at_place(at).isin(wanted))
+    near = words.select("doc_id", F.inline(F.transform(met, surroundings)))
+
+    share = F.size(F.array_intersect("_own", "_near")) / F.size("_own")
+    start = F.array_position(F.transform("_near", lambda x: F.array_contains("_own", x)), F.lit(True)) - 1
+    found = near.join(F.broadcast(lookup), "_shingle").withColumn("containment", share)
     return (
         found.where(F.col("containment") >= containment)
         .groupBy("doc_id", "license")
-        .agg(F.max("containment").alias("containment"), F.min(start).alias("first_word"))
+        .agg(F.max("containment").alias("containment"), F.min(F.col("_first") + start).alias("first_word"))
     )
