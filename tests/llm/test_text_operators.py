@@ -117,6 +117,14 @@ def test_packing_covers_every_token_once(docs, empty):
     assert pack_documents(empty).count() == 0
 
 
+def test_packing_reads_end_of_text_markers_as_the_library_does(spark):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|><|endoftext|>\n b", "no <|endoftext| > here"]
+    source = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: np.frombuffer(r["token_ids"], "<u4").tolist() for r in pack_documents(source).collect()}
+    assert got == {n: [*library.encode(x, add_special_tokens=False).ids, 0] for n, x in enumerate(texts)}
+
+
 def test_toxicity_learns_held_out_texts_and_survives_missing_labels(spark, empty):
     chance = random.Random(1)
     words = [f"{a}{b}{c}" for a in "bcdfg" for b in "aeiou" for c in ("ren", "lin", "mot")]

@@ -106,7 +106,7 @@ def pack_documents(
     ``token_ids`` holds the piece's ids as little-endian unsigned 32-bit integers;
     ``start`` counts the document's ids before it, ``doc_tokens`` all of them with
     the closing ``end_id``.  Null texts count as empty: one piece with the closing
-    id.  Each row is a document of its own, also where ids repeat or are null.
+    id.  ``<|endoftext|>`` inside a text is one token.  Each row is a document of its own, also where ids repeat or are null.
     ``step_id`` groups sequences of one length into steps of ``step_tokens``.
     """
     content = rank_file(ranks_path)
@@ -129,12 +129,12 @@ def pack_documents(
         return pd.DataFrame(rows, columns=names), number
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, closing = library_encoding(content), np.array([end_id], "<u4")
+        encoding, closing = library_encoding(content, end_of_text=True), np.array([end_id], "<u4")
         number = TaskContext.get().partitionId() << 40
         ids, tokens, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
-                found = encoding.encode_to_numpy(text, disallowed_special=())
+                found = encoding.encode_to_numpy(text, allowed_special="all")
                 tokens.append(np.concatenate([found.astype("<u4"), closing]))
                 ids.append(None if pd.isna(doc_id) else doc_id)
                 size += len(tokens[-1])

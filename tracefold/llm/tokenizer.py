@@ -13,6 +13,8 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+END_OF_TEXT = "<|endoftext|>"
+
 
 def rank_file(path: str | None = None) -> bytes:
     """Contents of a rank file, by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
@@ -31,8 +33,12 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def library_encoding(content: bytes) -> tiktoken.Encoding:
-    """The vocabulary as an encoding without special tokens, once per Python worker."""
-    return tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(content), special_tokens={}
-    )
+def library_encoding(content: bytes, end_of_text: bool = False) -> tiktoken.Encoding:
+    """The vocabulary as an encoding, once per Python worker.
+
+    With ``end_of_text``, the marker ``<|endoftext|>`` is a token of its own, with the
+    id after the last rank.
+    """
+    ranks = parse_ranks(content)
+    special = {END_OF_TEXT: max(ranks.values()) + 1} if end_of_text else {}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
