@@ -162,6 +162,14 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert (got[3], got[4], got[5]) == (None, "", "nothing to hide = 12")
 
 
+def test_long_secrets_are_hidden_to_their_end(spark):
+    secret = "".join(random.Random(2).choices("abcdefghijkmnpqrstuvwxyz23456789", k=5000))  # made up for the test
+    source = spark.createDataFrame([(f"token={secret} end",)], "text string")
+    got = replace_personal_data(source, "key").first()["text"]
+    assert re.fullmatch(r"token=[a-z0-9]{5000} end", got)
+    assert not any(secret[n : n + 12] in got for n in range(len(secret) - 11))
+
+
 def test_repeated_passages_stay_in_the_earliest_document_only(spark, empty):
     rows = [(2, f"Own start of two. {PASSAGE} Own end."), (1, f"First {PASSAGE} last."), (3, None), (4, ""), (None, PASSAGE)]
     source = spark.createDataFrame(rows, "doc_id long, text string")

@@ -27,7 +27,7 @@ SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
-PASSWORD = r"""(?i:(?<!\w)(?:password|passwd|pwd|secret|token|api_?key)["']?\s{0,3}[=:]\s{0,3}["']?)[\w+/.-]{6,200}"""
+PASSWORD = r"""(?i:(?<!\w)(?:password|passwd|pwd|secret|token|api_?key)["']?\s{0,3}[=:]\s{0,3}["']?)[\w+/.-]{6,}+"""
 ANY = "|".join([PASSWORD, EMAIL, DATE, ADDRESS, SOCIAL, PHONE, CARD, ACCESS_KEY])
 
 
