@@ -170,6 +170,22 @@ def test_long_secrets_are_hidden_to_their_end(spark):
     assert not any(secret[n : n + 12] in got for n in range(len(secret) - 11))
 
 
+def test_phone_numbers_of_any_country_are_hidden(spark):
+    numbers = [  # made up for the test
+        "+49 30 12345678", "+33 1 23 45 67 89", "+34 612 345 678", "+44 20 7946 0958", "+44 (0)20 7946 0958",
+        "+442079460958", "+353 1 234 5678", "555 123 4567", "+1 555 123 4567", "+15551234567",
+    ]
+    source = spark.createDataFrame([(n, f"call {x}, 2 of 10 on") for n, x in enumerate(numbers)], "n int, text string")
+    got = [r["text"][5:-12] for r in replace_personal_data(source, "key").orderBy("n").collect()]
+    for number, new in zip(numbers, got, strict=True):
+        code = re.match(r"\+(?:49|33|34|44|353|1)|", number)[0]
+        assert new != number and new.startswith(code) and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", number)
+    digits = [re.sub(r"\(0\)|\D", "", x) for x in got]
+    assert digits[3] == digits[4] == digits[5] and "1" + digits[7] == digits[8] == digits[9]
+    followed = spark.createDataFrame([("+33 1 23 45 67 89 12 times",)], "text string")
+    assert replace_personal_data(followed, "key").first()["text"] == f"{got[1]} 12 times"
+
+
 def test_repeated_passages_stay_in_the_earliest_document_only(spark, empty):
     rows = [(2, f"Own start of two. {PASSAGE} Own end."), (1, f"First {PASSAGE} last."), (3, None), (4, ""), (None, PASSAGE)]
     source = spark.createDataFrame(rows, "doc_id long, text string")

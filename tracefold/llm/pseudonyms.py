@@ -24,7 +24,14 @@ EMAIL = _EDGE + r"[\w.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 DATE = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\w/-]|\.\d)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)"
+#: Plus sign and country code, with the trunk zero that some write in brackets.
+COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?"
+#: National digits in any grouping; a date after the number is not part of it.
+_DIGIT = r"(?:[ ./()-]{0,3}(?!(?<![\w./-])\d{4}-\d\d-\d\d)\d)"
+PHONE = (
+    r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+    rf"|\+1{_DIGIT}{{10}}(?!\w)|\+3[34](?:[ .-]?\(0\))?{_DIGIT}{{9}}(?!\w)|{COUNTRY}{_DIGIT}{{7,14}}(?!\w))"
+)
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
 PASSWORD = r"""(?i:(?<!\w)(?:password|passwd|pwd|secret|token|api_?key)["']?\s{0,3}[=:]\s{0,3}["']?)[\w+/.-]{6,}+"""
@@ -122,10 +129,11 @@ def _laid_out(found: Column, digits: Column) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    """The country code stays; the other ten digits are permuted, however they are written."""
+    """The country code stays; the other digits are permuted, however they are written."""
+    code = F.regexp_replace(F.regexp_extract(found, f"^{COUNTRY}", 0), r"\D", "")
     digits = F.regexp_replace(found, r"\D", "")
-    code = F.left(digits, F.length(digits) - 10)
-    return _laid_out(found, F.concat(code, permute_text(F.right(digits, F.lit(10)), key)))
+    national = F.substring(digits, F.length(code) + 1, F.length(digits))
+    return _laid_out(found, F.concat(code, permute_text(national, key)))
 
 
 def _address(found: Column, key: str) -> Column:
