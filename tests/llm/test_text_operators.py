@@ -225,14 +225,29 @@ def test_license_notices_are_found_whole(spark, empty):
 
 
 def test_every_notice_is_found_alone_at_the_end_and_in_the_middle(spark):
-    rows = []
-    for license, notice in NOTICES.items():
-        for n in range(6):
-            before, after = (" ".join(f"{side}{n}x{k}" for k in range(n + 7)) for side in ("before", "after"))
-            rows += [(license, text) for text in (notice, f"{before} {notice}", f"{before} {notice} {after}")]
+    before, after = (" ".join(f"{side}{k}" for k in range(9)) for side in ("before", "after"))
+    notices = [(license, text) for license, texts in NOTICES.items() for text in texts]
+    rows = [(k, x) for k, text in notices for x in (text, f"{before} {text}", f"{before} {text} {after}")]
     texts = spark.createDataFrame([(n, text) for n, (_, text) in enumerate(rows)], "doc_id long, text string")
-    got = {(r["doc_id"], r["license"]) for r in scan_licenses(texts).where("containment = 1").collect()}
-    assert {(n, license) for n, (license, _) in enumerate(rows)} <= got
+    got = sorted((r["doc_id"], r["license"]) for r in scan_licenses(texts).collect())
+    assert got == [(n, license) for n, (license, _) in enumerate(rows)]
+
+
+def test_versions_and_short_forms_of_licenses_are_told_apart(spark):
+    texts = {
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License": "CC-BY-3.0",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "under the terms of the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "Released under the GNU Affero General Public License v3.0": "AGPL-3.0",
+        "Distributed under the BSD 2-Clause License": "BSD-2-Clause",
+        "Released under the ISC License": "ISC",
+    }
+    source = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r["doc_id"], r["license"]) for r in scan_licenses(source).collect())
+    assert got == list(enumerate(texts.values()))
 
 
 def test_lines_common_on_a_site_are_dropped(spark):
