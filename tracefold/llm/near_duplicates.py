@@ -1,10 +1,9 @@
-"""Near-duplicate documents: Jaccard join of word shingles with a MinHash LSH forest.
+"""Near-duplicate documents: Jaccard join of word shingles with banded MinHash signatures.
 
-A signature gives each tree of the forest a string of MinHash values, and the
-tree is a trie over these strings.  Starting from the full depth, prefixes are
-shortened until two texts of the wanted similarity share a prefix in some tree
-with at least the target probability.  Texts under one trie node are candidates;
-overlapping nodes form a family.  Inside the families the shingle sets are
+A signature gives each of several bands a string of MinHash values.  All strings have
+one length, the longest at which two texts of the wanted similarity share a string in
+some band with at least the target probability.  Texts that share one are candidates;
+overlapping groups of them form a family.  Inside the families the shingle sets are
 compared exactly, so every link returned is real.
 
 Texts with equal shingles are merged first and counted.  Texts without words
