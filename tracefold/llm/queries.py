@@ -15,6 +15,8 @@ from tracefold.llm.packing import pack_documents
 from tracefold.llm.passage_dedup import remove_repeated_passages
 from tracefold.llm.pseudonyms import replace_personal_data
 from tracefold.llm.site_lines import drop_site_boilerplate
+from tracefold.llm.token_alignment import add_link_counts, align_documents
+from tracefold.llm.token_counts import count_tokens
 from tracefold.sources.tables import load_table
 
 #: Links the pseudonyms of one collection; set another key to unlink two collections.
@@ -86,3 +88,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     packed = pack_documents(load_table(spark, folder, "documents"))
     return packed.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut each document, with a digest of the groups of tokens that go together."""
+    aligned = align_documents(load_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = add_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long for a window of 2,048 tokens."""
+    return count_tokens(load_table(spark, folder, "documents"))
