@@ -28,6 +28,8 @@ SLOT_BITS = 22
 FEATURES = 1000
 #: Strength of the pull of the weights towards 0.
 RIDGE = 2.0
+#: Texts whose scaled features are held at once during the fit.
+FIT_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -61,29 +63,32 @@ def fit(texts: list[str], toxic: list[int]) -> Model:
     if len(labels) == 0 or labels.min() == labels.max():
         share = np.clip(labels.mean() if len(labels) else 0.0, 1e-6, 1 - 1e-6)
         return Model(column, np.zeros(1), float(np.log(share / (1 - share))))
-    slots = [np.unique(ngram_slots(text)) for text in texts]
-    holding = np.zeros((2, 1 << SLOT_BITS), np.float32)
-    for found, label in zip(slots, toxic, strict=True):
-        holding[label, found] += 1
+    # Texts are read twice, one at a time, so that the driver never holds all their n-grams.
+    holding = np.zeros((2, 1 << SLOT_BITS), np.uint32)
+    for text, label in zip(texts, toxic, strict=True):
+        holding[label, np.unique(ngram_slots(text))] += 1
+    seen = np.flatnonzero(holding.any(axis=0))
     clean, bad = (np.bincount(labels.astype(int), minlength=2) + 2.0).tolist()
-    share_bad, share_clean = (holding[1] + 1) / bad, (holding[0] + 1) / clean
-    ratio = np.log(share_bad / share_clean)
+    in_clean, in_bad = holding[:, seen].astype(np.float32) + 1
+    ratio = np.log(in_bad / np.float32(bad) / (in_clean / np.float32(clean)))
     # Standard error of the log ratio: rare n-grams need a stronger contrast to be chosen.
-    error = np.sqrt(1 / (holding[1] + 1) + 1 / (holding[0] + 1))
-    chosen = np.argsort(-np.abs(ratio) / error, kind="stable")[:FEATURES]
-    column[chosen] = np.arange(1, len(chosen) + 1)
-    scale = np.concatenate([[0.0], ratio[chosen]])
-    x = np.zeros((len(texts), len(scale)))
-    for row, found in enumerate(slots):
-        x[row, column[found]] = 1.0
-    x *= scale
-    x[:, 0] = 1.0  # the intercept
-    weights, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], RIDGE)
+    strength = np.abs(ratio) / np.sqrt(1 / in_bad + 1 / in_clean)
+    best = np.argsort(-strength, kind="stable")[:FEATURES]
+    column[seen[best]] = np.arange(1, len(best) + 1)
+    scale = np.concatenate([[0.0], ratio[best]])
+    present = np.zeros((len(texts), len(scale)), bool)
+    for row, text in enumerate(texts):
+        present[row, column[ngram_slots(text)]] = True
+    weights, ridge = np.zeros(len(scale)), np.full(len(scale), RIDGE)
     ridge[0] = 1e-6
     for _ in range(25):  # Newton's method
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        gradient = x.T @ (labels - p) - ridge * weights
-        hessian = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(ridge)
+        gradient, hessian = -ridge * weights, np.diag(ridge)
+        for start in range(0, len(texts), FIT_ROWS):
+            x = present[start : start + FIT_ROWS] * scale
+            x[:, 0] = 1.0  # the intercept
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            gradient += x.T @ (labels[start : start + FIT_ROWS] - p)
+            hessian += (x * (p * (1 - p) + 1e-9)[:, None]).T @ x
         step = np.linalg.solve(hessian, gradient)
         weights += step
         if np.abs(step).max() < 1e-4:
