@@ -155,7 +155,7 @@ def test_pseudonyms_keep_formats_and_links(spark):
     cards = re.findall(r"\d[\d ]{14,}\d", got[0])
     assert cards[0].replace(" ", "") == cards[1] != "4111111111111111"
     digits = [int(x) for x in reversed(cards[1])]
-    assert sum(digits[::2]) + sum(sum(divmod(2 * x, 10)) for x in digits[1::2]) and got[0].endswith("4111111111111112")
+    assert (sum(digits[::2]) + sum(sum(divmod(2 * x, 10)) for x in digits[1::2])) % 10 == 0 and got[0].endswith("4111111111111112")
     assert re.fullmatch(r"born \d{4}-\d\d-\d\d or \d\d/\d\d/\d{4}, never 2023-02-30", got[1]) and "1999" not in got[1]
     phones = re.findall(r"\(?\d{3}\)?[ -]\d{3}-\d{4}", got[2])
     assert len({re.sub(r"\D", "", x) for x in phones}) == 1 and "10.20.30.40" not in got[2] and "a.b@" not in got[2]

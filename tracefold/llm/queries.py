@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,13 @@ from tracefold.llm.token_alignment import add_link_counts, align_documents
 from tracefold.llm.token_counts import count_tokens
 from tracefold.sources.tables import load_table
 
-#: Links the pseudonyms of one collection; set another key to unlink two collections.
-PSEUDONYM_KEY = "collection"
+#: Session setting with the secret key of the pseudonyms.
+PSEUDONYM_KEY_SETTING = "spark.tracefold.pseudonymKey"
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's secret key, which links equal values over runs; without one, a new key for this run."""
+    return spark.conf.get(PSEUDONYM_KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +67,7 @@ def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with personal data replaced by linked pseudonyms."""
     docs = load_table(spark, folder, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, PSEUDONYM_KEY)
+    return replace_personal_data(docs, pseudonym_key(spark))
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ from tracefold.llm.tokenizer import library_encoding, rank_file
 from tracefold.sources.storage import fresh_folder
 
 #: Texts are aligned in blocks of about this many characters, which bounds a worker's memory.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 #: Tokens after which a text continues in a lane of its own.
 LANE_TOKENS = 500
 #: Documents of a block, and on the block's first row its distinct pairs and the documents that hold each.
