@@ -15,7 +15,7 @@ from tracefold.llm.exact_dedup import drop_repeats
 from tracefold.llm.near_duplicates import drop_near_duplicates
 from tracefold.llm.packing import pack_documents
 from tracefold.llm.pseudonyms import replace_personal_data
-from tracefold.llm.queries import PSEUDONYM_KEY
+from tracefold.llm.queries import pseudonym_key
 from tracefold.sources.storage import fresh_folder
 from tracefold.sources.tables import load_table
 
@@ -38,7 +38,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by pseudonyms, and count the characters anew."""
-    hidden = replace_personal_data(docs, PSEUDONYM_KEY)
+    hidden = replace_personal_data(docs, pseudonym_key(spark))
     return hidden.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
 
 
