@@ -33,7 +33,9 @@ def test_matches_reference_small(spark, name):
     "name",
     ["clean_messages", "conversation_summary", "message_time_gaps", "order_messages",
      "feed_time_gaps", "metadata_conflicts", "export_inventory", "activity_rollup",
-     "deletion_episodes", "session_summary_by_export", "reply_network", "search_term_report", "sender_pairs_for"],
+     "deletion_episodes", "session_summary_by_export", "reply_network", "search_term_report", "sender_pairs_for",
+     "evidence_manifest_job", "review_set_job", "elusion_sample", "message_archive_job", "word_index_job",
+     "parallel_sessions", "sender_activity_peaks"],
 )
 def test_matches_reference_odd_rows(spark, name):
     folder = data_dir("odd")

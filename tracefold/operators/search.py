@@ -23,6 +23,24 @@ def _words(text: Column) -> Column:
     return F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{Nd}\p{M}]+", " ")), F.lit(" "))
 
 
+def words_of(text: Column) -> Column:
+    """The words of a text in lower case and in order, none for a null text."""
+    words = F.split(F.trim(_words(F.coalesce(text, F.lit("")))), " ")
+    return F.filter(words, lambda word: word != "")
+
+
+def term_hits(text: Column, terms: Sequence[str]) -> Column:
+    """The terms that hit a text, each once and sorted by code point; none for a null text."""
+    known = sorted(set(terms))
+
+    def hits(words: Column) -> Column:
+        found = [F.when(F.contains(words, _words(F.lit(t))) & (_words(F.lit(t)) != "  "), F.lit(t)) for t in known]
+        return F.array_compact(F.array(*found)) if found else F.array().cast("array<string>")
+
+    # The one-element array holds the words, so that they are worked out once for all terms.
+    return F.transform(F.array(_words(F.coalesce(text, F.lit("")))), hits)[0]
+
+
 def search_term_report(messages: DataFrame, terms: Sequence[str] = DEFAULT_TERMS) -> DataFrame:
     """Messages, conversations and senders that each term hits, one row per distinct term.
 
@@ -31,12 +49,8 @@ def search_term_report(messages: DataFrame, terms: Sequence[str] = DEFAULT_TERMS
     """
     checkpoint_root(messages.sparkSession)
     terms = list(dict.fromkeys(terms))
-    words = messages.select("export_id", "conv_seq", "sender_email", _words(F.col("message_text")).alias("_words"))
-    hits = [
-        F.when(F.contains(F.col("_words"), _words(F.lit(term))) & (_words(F.lit(term)) != "  "), F.lit(term))
-        for term in terms
-    ]
-    marked = words.select("export_id", "conv_seq", "sender_email", F.array_compact(F.array(*hits)).alias("_terms"))
+    hits = term_hits(F.col("message_text"), terms).alias("_terms")
+    marked = messages.select("export_id", "conv_seq", "sender_email", hits)
     marked = marked.checkpoint()  # read by message and by conversation
     by_message = (
         marked.select("sender_email", F.size("_terms").alias("_n"), F.explode("_terms").alias("term"))

@@ -10,10 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracefold.operators import approx, audits, blocks, feed, graph, intake, quality, replies, reports, search, timing
+from tracefold.operators import approx, audits, blocks, feed, graph, intake, presence, quality, replies, reports, search, timing
 from tracefold.operators import messages as msg
 from tracefold.operators.blocks import block_table
 from tracefold.operators.records import sequence_records
+from tracefold.plans import archive as _archive
+from tracefold.plans import evidence as _evidence
+from tracefold.plans import review as _review
+from tracefold.plans import word_index as _word_index
 from tracefold.plans.analysis import feed_features_job as _feed_features_job
 from tracefold.plans.transform import transform_job as _transform_job
 from tracefold.sources import tables
@@ -313,6 +317,14 @@ def reply_network(spark: SparkSession, folder: str) -> DataFrame:
     return replies.reply_network(_timed_messages(spark, folder, "message_sequence"))
 
 
+def parallel_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return presence.parallel_sessions(_timed_messages(spark, folder))
+
+
+def sender_activity_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    return presence.sender_activity_peaks(_timed_messages(spark, folder))
+
+
 # Given terms and senders.
 
 
@@ -325,9 +337,32 @@ def sender_pairs_for(spark: SparkSession, folder: str) -> DataFrame:
     return search.sender_pairs_for(_stored_messages(spark, folder, *columns, "conv_seq"))
 
 
+def elusion_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return _review.elusion_sample(_review.mark_hits(_messages(spark, folder)), tables.exports(spark, folder))
+
+
 # Jobs that write output.
 
 
+def evidence_manifest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _evidence.evidence_manifest_job(spark, _rows(spark, folder), fresh_folder(spark, "evidence"))
+
+
+def review_set_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = fresh_folder(spark, "review")
+    return _review.review_set_job(spark, _messages(spark, folder), tables.exports(spark, folder), out)
+
+
+def word_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _word_index.word_index_job(spark, _messages(spark, folder), fresh_folder(spark, "word-index"))
+
+
+def message_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    messages = _timed_messages(spark, folder, "conversation_datetime", "message_text", "message_status")
+    posts = feed.feed_message_state(tables.message_feed(spark, folder))
+    return _archive.message_archive_job(spark, messages, posts, fresh_folder(spark, "archive"))
+
+
 def transform_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the transform job into a fresh output folder; rows written per table."""
     result = _transform_job(spark, _rows(spark, folder), fresh_folder(spark, "transform"))
