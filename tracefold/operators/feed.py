@@ -100,7 +100,11 @@ def feed_conversation_duration(feed: DataFrame) -> DataFrame:
 
 def feed_burst_activity(feed: DataFrame, burst_threshold_seconds: int = 60) -> DataFrame:
     """Posts sent within the threshold after the previous post, and their share."""
-    gaps = feed_time_gaps(feed)
+    return feed_bursts_of_gaps(feed_time_gaps(feed), burst_threshold_seconds)
+
+
+def feed_bursts_of_gaps(gaps: DataFrame, burst_threshold_seconds: int = 60) -> DataFrame:
+    """``feed_burst_activity`` from the result of ``feed_time_gaps``."""
     agg = gaps.groupBy("conversation_ref").agg(
         F.count_if(F.col("time_gap_seconds") <= F.lit(float(burst_threshold_seconds))).alias(
             "burst_message_count"

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracefold.functions.dates import seconds_between
-from tracefold.operators.scan import ordered_scan
+from tracefold.operators.scan import HOUR_MICROS, ordered_scan
 from tracefold.sources.storage import checkpoint_root
 
 CONVERSATION_KEY = ["export_id", "conversation_uid"]
 
-# Messages of one conversation that share a time are scanned in slices of this
-# many sequence numbers.
+# The time that all messages of a conversation block share; they are scanned in slices
+# of this many sequence numbers.  Other times are a message's own, scanned in hours.
+BLOCK_TIME = "conversation_datetime"
 SEQUENCE_CHUNK = 1 << 16
 
 
@@ -30,11 +31,12 @@ def _has_text():
     return F.col("message_text") != F.lit("")
 
 
-def _gaps(messages: DataFrame, time_col: str, keep: list[str]) -> DataFrame:
+def with_time_gaps(messages: DataFrame, time_col: str = BLOCK_TIME) -> DataFrame:
+    """``messages`` with ``time_gap_seconds``, the seconds since the previous one of the conversation."""
     # Messages without a uid share the group key '' (a uid always holds a
     # hyphen, so it is never empty); their gaps are nulled afterwards.  One
     # scan then covers every message, with no union of two plans.
-    grouped = messages.select(*keep).withColumn(
+    grouped = messages.withColumn(
         "_conversation", F.coalesce(F.col("conversation_uid"), F.lit(""))
     )
     scanned = ordered_scan(
@@ -42,14 +44,14 @@ def _gaps(messages: DataFrame, time_col: str, keep: list[str]) -> DataFrame:
         ["export_id", "_conversation"],
         time_col,
         "message_sequence",
-        tiebreak_chunk=SEQUENCE_CHUNK,
+        **({"tiebreak_chunk": SEQUENCE_CHUNK} if time_col == BLOCK_TIME else {"time_bucket_micros": HOUR_MICROS}),
         previous_col="_prev_time",
     )
     gap = F.when(
         F.col("conversation_uid").isNotNull(),
         seconds_between(F.col("_prev_time"), F.col(time_col)),
     )
-    return scanned.select(*keep, gap.alias("time_gap_seconds"))
+    return scanned.select(*messages.columns, gap.alias("time_gap_seconds"))
 
 
 def order_keys(time_col: str = "conversation_datetime") -> list:
@@ -74,11 +76,7 @@ def message_time_gaps(messages: DataFrame, time_col: str = "conversation_datetim
         "export_id", "row_num", "conversation_uid", "sender_email", time_col,
         "message_sequence", "message_status",
     ]
-    out = _gaps(messages, time_col, keep)
-    return out.select(
-        "export_id", "row_num", "conversation_uid", "sender_email", time_col,
-        "message_sequence", "message_status", "time_gap_seconds",
-    )
+    return with_time_gaps(messages.select(*keep), time_col)
 
 
 def conversation_duration(messages: DataFrame, time_col: str = "conversation_datetime") -> DataFrame:
@@ -108,9 +106,13 @@ def burst_activity(
     exceed 1; it is null when that count is 0.
     """
     keep = ["export_id", "row_num", "conversation_uid", time_col, "message_sequence", "message_text"]
-    gaps = _gaps(_keyed(messages), time_col, keep)
+    return bursts_of_gaps(with_time_gaps(_keyed(messages).select(*keep), time_col), burst_threshold_seconds)
+
+
+def bursts_of_gaps(gaps: DataFrame, burst_threshold_seconds: int = 60) -> DataFrame:
+    """``burst_activity`` from messages that already have their ``time_gap_seconds``."""
     threshold = float(burst_threshold_seconds)
-    agg = gaps.groupBy(*CONVERSATION_KEY).agg(
+    agg = _keyed(gaps).groupBy(*CONVERSATION_KEY).agg(
         F.count_if(F.col("time_gap_seconds") <= F.lit(threshold)).alias("burst_message_count"),
         F.count_if(_has_text()).alias("total_messages"),
     )

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracefold.operators.feed import feed_burst_activity, feed_conversation_duration, feed_time_gaps
+from tracefold.operators.feed import feed_bursts_of_gaps, feed_conversation_duration, feed_time_gaps
 from tracefold.operators.reports import (
     conversation_volume,
     conversations_with_deleted_messages,
     participant_activity,
     timeline_activity,
 )
-from tracefold.operators.timing import burst_activity, conversation_duration, message_time_gaps
+from tracefold.operators.timing import bursts_of_gaps, conversation_duration, with_time_gaps
 from tracefold.plans.common import JobResult, read_table, write_and_count
 from tracefold.schemas import CLEAN_MESSAGES
+from tracefold.sources.storage import checkpoint_root
+
+GAP_COLUMNS = [
+    "export_id", "row_num", "conversation_uid", "sender_email", "conversation_datetime",
+    "message_sequence", "message_status",
+]
 
 
 def read_message_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -42,12 +48,17 @@ def features_job(
     burst_threshold_seconds: int = 60,
     fmt: str = "parquet",
 ) -> JobResult:
-    """Write message time gaps, conversation durations and burst activity."""
+    """Write message time gaps, conversation durations and burst activity.
+
+    The gaps are worked out and stored once; all three tables come from them.
+    """
+    checkpoint_root(spark)
     messages = read_message_table(spark, messages_path, fmt)
+    gaps = with_time_gaps(messages.select(*GAP_COLUMNS, "message_text", "has_deleted_in_conversation")).checkpoint()
     features = {
-        "message_time_gaps": message_time_gaps(messages),
-        "conversation_duration": conversation_duration(messages),
-        "burst_activity": burst_activity(messages, burst_threshold_seconds),
+        "message_time_gaps": gaps.select(*GAP_COLUMNS, "time_gap_seconds"),
+        "conversation_duration": conversation_duration(gaps),
+        "burst_activity": bursts_of_gaps(gaps, burst_threshold_seconds),
     }
     return JobResult(tables=write_and_count(spark, features, out_dir, fmt))
 
@@ -59,10 +70,12 @@ def feed_features_job(
     burst_threshold_seconds: int = 60,
     fmt: str = "parquet",
 ) -> JobResult:
-    """Write gaps, durations and bursts of the live capture."""
+    """Write gaps, durations and bursts of the live capture; the gaps are worked out once."""
+    checkpoint_root(spark)
+    gaps = feed_time_gaps(feed).checkpoint()
     features = {
-        "feed_time_gaps": feed_time_gaps(feed),
+        "feed_time_gaps": gaps,
         "feed_conversation_duration": feed_conversation_duration(feed),
-        "feed_burst_activity": feed_burst_activity(feed, burst_threshold_seconds),
+        "feed_burst_activity": feed_bursts_of_gaps(gaps, burst_threshold_seconds),
     }
     return JobResult(tables=write_and_count(spark, features, out_dir, fmt))
