@@ -53,7 +53,7 @@ def write_archive(archive: DataFrame, path: str) -> None:
     Rows are gathered by month so that files are few, and Spark splits a month that
     holds very many of them.
     """
-    month = F.coalesce(F.date_format("sent_at", "yyyy-MM"), F.lit(UNDATED))
+    month = F.coalesce(F.left(F.col("sent_at").cast("string"), F.lit(7)), F.lit(UNDATED))
     gathered = archive.withColumn(MONTH, month).hint("rebalance", MONTH)
     gathered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(path)
 

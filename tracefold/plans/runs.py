@@ -15,6 +15,7 @@ from tracefold.operators import messages as msg
 from tracefold.operators.blocks import block_table
 from tracefold.operators.records import sequence_records
 from tracefold.plans import archive as _archive
+from tracefold.plans import documents as _documents
 from tracefold.plans import evidence as _evidence
 from tracefold.plans import review as _review
 from tracefold.plans import word_index as _word_index
@@ -353,6 +354,12 @@ def review_set_job(spark: SparkSession, folder: str) -> DataFrame:
     return _review.review_set_job(spark, _messages(spark, folder), tables.exports(spark, folder), out)
 
 
+def conversation_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    columns = ["conversation_uid", "conversation_datetime", "message_text", "message_status"]
+    messages = _timed_messages(spark, folder, *columns)
+    return _documents.conversation_documents_job(spark, messages, fresh_folder(spark, "documents"))
+
+
 def word_index_job(spark: SparkSession, folder: str) -> DataFrame:
     return _word_index.word_index_job(spark, _messages(spark, folder), fresh_folder(spark, "word-index"))
 
@@ -454,6 +461,13 @@ def stream_conversation_sessions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_spoliation_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    from tracefold.streaming import feed as sf
+
+    out, ckpt = _stream_folders(spark, "feed-alerts")
+    return sf.stream_spoliation_alerts(spark, sf.feed_stream(spark, folder, "message_feed.parquet"), out, ckpt)
+
+
 def stream_land_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     from tracefold.streaming import exports as se
 
