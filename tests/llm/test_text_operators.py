@@ -197,6 +197,60 @@ def test_repeated_passages_stay_in_the_earliest_document_only(spark, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def _repeated_words(texts: dict[int, list[str]], least: int) -> dict[int, set[int]]:
+    """Words of each text that lie in ``least`` words in a row which an earlier place has."""
+    seen, found = set(), {}
+    for doc, words in sorted(texts.items()):
+        found[doc] = set()
+        for at in range(len(words) - least + 1):
+            window = tuple(words[at : at + least])
+            if window in seen:
+                found[doc].update(range(at, at + least))
+            seen.add(window)
+    return found
+
+
+def test_passages_cut_anywhere_match_brute_force(spark):
+    chance = random.Random(8)
+    vocabulary = [f"w{n}" for n in range(4000)]
+    passages = [chance.choices(vocabulary, k=size) for size in (51, 55, 60, 90, 400)]
+    texts = {}
+    for doc in range(60):  # without sentence ends or line breaks
+        own = [chance.choices(vocabulary, k=chance.randrange(5, 60)) for _ in range(2)]
+        texts[doc] = [*own[0], *passages[doc % 5], *own[1]]
+    source = spark.createDataFrame([(n, " ".join(x)) for n, x in texts.items()], "doc_id long, text string").repartition(4)
+    expected = _repeated_words(texts, 20)
+    missed = 0
+    for r in remove_repeated_passages(source).collect():
+        kept = [w for n, w in enumerate(texts[r["doc_id"]]) if n not in expected[r["doc_id"]]]
+        missed += len(r["text"].split()) - len(kept)
+        assert set(kept) <= set(r["text"].split())
+    assert 0 <= missed <= 0.01 * sum(map(len, expected.values()))
+
+
+def test_passages_without_spaces_and_odd_rows(spark):
+    chance = random.Random(9)
+    passage = "".join(chr(chance.randrange(0x4E00, 0x9F00)) for _ in range(80))
+    rows = [
+        (1, f"Erste Quelle: {passage} Ende"), (2, f"other words — {passage} then"), (2, f"other words — {passage} then"),
+        (3, "a text of its own"), (3, f"second row of three {passage}"), (4, "word " * 20_000), (5, "…"), (6, "İ ΟΔΟΣ"),
+    ]
+    source = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, place string, digest long")
+    got = remove_repeated_passages(source).collect()
+    assert len(got) == len(rows)
+    texts = sorted((r["doc_id"], r["text"]) for r in got)
+    assert texts[:3] == [(1, rows[0][1]), (2, "other words — then"), (2, "other words — then")]
+    assert texts[3:5] == [(3, "a text of its own"), (3, "second row of three ")]
+    assert texts[6:] == rows[6:]
+
+
+def test_near_duplicates_see_through_punctuation_of_any_script(spark):
+    words = [f"wort{n}ß" for n in range(60)]
+    texts = [" ".join(words), " — ".join(words), "\u00a0".join(words).upper().replace("SS", "ß"), " ".join(words[::-1])]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in found} == {0: (0, 2), 1: (0, 2), 2: (0, 2), 3: (3, 0)}
+
+
 def test_embedding_links_match_brute_force(spark):
     chance = np.random.default_rng(3)
     base = chance.normal(size=(60, 16))

@@ -1,97 +1,127 @@
 """Remove passages that an earlier document already has.
 
-A text is cut into units: lines, and within a line its sentences, so that a
-passage pasted into the middle of a line is found too.  Units are normalised to
-their lower-cased words and hashed.  Over the whole collection the earliest
-occurrence of each unit stays, ranked by document id and place; later ones are
-repeats.  Repeats are removed where they stand in a row of at least
-``MIN_WORDS`` words, so common short sentences stay in place.
-
-Units of one or two words never count as repeats of their own; they go with the
-repeats around them.  Null texts count as empty, and documents without an id keep
-their text.  Rows that share an id count as one document.
+A text is cut into units: its lines, and long lines into stretches of some nine words.
+Where a line is cut depends only on the words around the place, so a passage gets the
+same units wherever it stands, also when it starts and ends inside sentences or has
+none.  Units are normalised to their lower-cased words and hashed.  Over the whole
+collection the earliest occurrence of each unit stays, ranked by document id and place.
+
+Every later one is compared word by word with the surroundings of the earliest.  What
+is equal around it is removed if it has at least ``MIN_WORDS`` words, so common short
+phrases and lines stay.  The surroundings reach ``REACH`` words to both sides of a
+unit; neighbouring units carry the comparison on through passages of any length.
+
+Null texts count as empty, and documents without an id keep their text.  Rows that
+share an id count as one document: each unit of theirs is kept at its first place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracefold.llm.shingles import RUN_BYTES, mix, words_of
+from tracefold.llm.shingles import RUN_LENGTH, mix, words_of
 from tracefold.sources.storage import checkpoint_root
 
 MIN_WORDS = 20
 SHORT_WORDS = 3
-_ENDS = np.isin(np.arange(256), list(b".!?\n\r"))
+#: Words compared on each side of a unit.
+REACH = 16
+#: A line is cut before a word whose hash is the least among this many on each side.
+CUT_WINDOW = 4
+_LINE_ENDS = (10, 13)
 RESULT = "doc_id long, text string, removed_words long, kept array<struct<start:int,end:int>>"
 
 
-def _lowered(text: str) -> str:
-    """Lower case where that keeps a character's length in bytes, so offsets stay true."""
-    lowered = text.lower()
-    if text.isascii() or len(lowered.encode("utf-8", "replace")) == len(text.encode("utf-8", "replace")) and len(
-        lowered
-    ) == len(text):
-        return lowered
-    return "".join(c.lower() if len(c.lower().encode("utf-8", "replace")) == len(c.encode("utf-8", "replace")) else c for c in text)
+class Units(NamedTuple):
+    """Units of a run of texts; arrays have one entry per unit unless said otherwise."""
 
+    first: int  # number of the first text of the run
+    owner: np.ndarray  # text of the unit, counted from the first
+    digest: np.ndarray
+    begin: np.ndarray  # its first word
+    end: np.ndarray  # the word after its last
+    starts: np.ndarray  # per word: its first character in its text
+    prints: np.ndarray  # per word: 16 bits of its hash, with REACH zeros around each text
 
-def units_of(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """``first text, owner, digest, words, start`` for run after run of ``texts``.
+    def around(self, chosen: np.ndarray) -> np.ndarray:
+        """Prints of the REACH words before and after each chosen unit; 0 beyond the text."""
+        windows = np.lib.stride_tricks.sliding_window_view(self.prints, REACH)
+        shift = REACH * self.owner[chosen]
+        return np.hstack([windows[self.begin[chosen] + shift], windows[self.end[chosen] + shift + REACH]])
 
-    The arrays have one entry per unit: the text it is in (counted from the first of
-    the run), its hash, its number of words and the byte of the text where it starts.
-    """
+
+def _cuts(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Words before which a line is cut."""
+    follower = np.zeros_like(words)
+    follower[:-1] = np.where(owner[1:] == owner[:-1], words[1:], np.uint64(0))
+    rank, least = mix(words + follower * np.uint64(3)), np.ones(len(words), bool)
+    for away in range(1, CUT_WINDOW + 1):
+        other = owner[away:] != owner[:-away]
+        least[away:] &= other | (rank[away:] < rank[:-away])
+        least[:-away] &= other | (rank[:-away] <= rank[away:])
+    return least
+
+
+def units_of(texts: list[str]) -> Iterator[Units]:
+    """Units of all texts, run after run."""
     first = 0
     while first < len(texts):
         last, size = first, 0
-        while last < len(texts) and size < RUN_BYTES:
+        while last < len(texts) and size < RUN_LENGTH:
             size += len(texts[last])
             last += 1
-        raw, text_ends, starts, words = words_of([_lowered(text) for text in texts[first:last]])
+        chars, text_ends, starts, words = words_of(texts[first:last])
         owner = np.searchsorted(text_ends, starts)
-        breaks = np.cumsum(_ENDS[raw])[starts]
-        new = np.ones(len(starts), bool)
-        new[1:] = (breaks[1:] != breaks[:-1]) | (owner[1:] != owner[:-1])
+        lines = np.cumsum(np.isin(chars, _LINE_ENDS))[starts]
+        new = _cuts(words, owner)
+        new[:1] = True
+        new[1:] |= (lines[1:] != lines[:-1]) | (owner[1:] != owner[:-1])
         begin = np.flatnonzero(new)
-        counts = np.diff([*begin, len(starts)])
-        place = np.arange(len(starts)) - np.repeat(begin, counts)
+        end = np.append(begin[1:], len(words)) if len(begin) else begin
+        place = np.arange(len(words)) - np.repeat(begin, end - begin)
         ordered = mix(words + place.astype(np.uint64))
         digest = mix(np.add.reduceat(ordered, begin)) if len(begin) else ordered
-        owner = owner[begin]
+        prints = np.zeros(len(words) + REACH * (last - first + 1), np.uint16)
+        prints[np.arange(len(words)) + REACH * (owner + 1)] = (words >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
         text_starts = np.concatenate([[1], text_ends[:-1] + 1])
-        yield first, owner, digest, counts, starts[begin] - text_starts[owner]
+        yield Units(first, owner[begin], digest, begin, end, starts - text_starts[owner], prints)
         first = last
 
 
-def without_repeats(text: str, repeated: np.ndarray, min_words: int) -> tuple[str, int, list[dict]]:
-    """Text without long rows of repeated units, words removed, and the kept spans' offsets.
+def without_repeats(
+    text: str, places: np.ndarray, digests: np.ndarray, around: list[bytes], min_words: int
+) -> tuple[str, int, list[dict]]:
+    """Text without its repeated stretches, words removed, and the kept spans' offsets.
 
-    ``repeated`` holds the numbers of the repeated units.
+    ``places`` numbers the units that an earlier place has too, ``around`` holds the
+    prints of the words around them there.
     """
-    _, _, _, words, starts = next(units_of([text]))
-    gone = np.zeros(len(words), bool)
-    gone[repeated] = True
-    # Longer units on both sides decide about short ones; beyond the text's ends nothing is gone.
-    long = np.flatnonzero(words >= SHORT_WORDS)
-    known, place = np.concatenate([[False], gone[long], [False]]), np.arange(len(words))
-    gone = known[np.searchsorted(long, place, "right")] & known[np.searchsorted(long, place) + 1]
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(int)))
-    raw = text.encode("utf-8", "replace")
-    bounds, kept, removed, at = [*starts.tolist(), len(raw)], [], 0, 0
-    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-        if words[a:b].sum() >= min_words:
-            removed += int(words[a:b].sum())
-            kept.append((at, bounds[a]))
-            at = bounds[b]
-    kept = [(a, b) for a, b in [*kept, (at, len(raw))] if b > a]
-    chars = np.concatenate([[0], np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)])
-    spans = [{"start": int(chars[a]), "end": int(chars[b])} for a, b in kept]
-    return "".join(text[span["start"] : span["end"]] for span in spans), removed, spans
+    units = next(units_of([text]))
+    theirs = np.frombuffer(b"".join(around), "<u2").reshape(-1, 2 * REACH)
+    own = places < len(units.digest)  # a row that shares its id may have other units
+    own[own] = units.digest[places[own]].view(np.int64) == digests[own]
+    places, theirs = places[own], theirs[own]
+    ours = units.around(places)
+    same = (ours == theirs) & (ours != 0)
+    before = np.cumprod(same[:, REACH - 1 :: -1], axis=1).sum(axis=1)
+    begin = units.begin[places] - before
+    end = units.end[places] + np.cumprod(same[:, REACH:], axis=1).sum(axis=1)
+    long = end - begin >= min_words
+    change = np.zeros(len(units.starts) + 1, np.int64)
+    np.add.at(change, begin[long], 1)
+    np.add.at(change, end[long], -1)
+    gone = np.cumsum(change) > 0
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8)))
+    bounds = np.append(units.starts, len(text))[edges].tolist()
+    kept = zip([0, *bounds[1::2]], [*bounds[::2], len(text)], strict=True)
+    spans = [{"start": a, "end": b} for a, b in kept if b > a]
+    return "".join(text[span["start"] : span["end"]] for span in spans), int(gone.sum()), spans
 
 
 def remove_repeated_passages(
@@ -105,31 +135,49 @@ def remove_repeated_passages(
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(batches: Iterator[pd.DataFrame], surroundings: bool = False) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
-            for first, owner, digest, words, _ in units_of(batch["text"].tolist()):
-                place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-                long = words >= SHORT_WORDS
-                found = {"digest": digest.view(np.int64), "doc_id": ids[first + owner], "place": place.astype(np.int32)}
-                yield pd.DataFrame(found)[long]
-
-    units = texts.where("doc_id IS NOT NULL").mapInPandas(split, "digest long, doc_id long, place int")
+            for units in units_of(batch["text"].tolist()):
+                chosen = np.flatnonzero(units.end - units.begin >= SHORT_WORDS)
+                owner = units.owner[chosen]
+                found = {
+                    "digest": units.digest[chosen].view(np.int64),
+                    "doc_id": ids[units.first + owner],
+                    "place": (chosen - np.searchsorted(units.owner, owner)).astype(np.int32),
+                }
+                if surroundings:
+                    found["around"] = [row.tobytes() for row in units.around(chosen)]
+                yield pd.DataFrame(found)
+
+    def split_with_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return split(batches, surroundings=True)
+
+    named, columns = texts.where("doc_id IS NOT NULL"), "digest long, doc_id long, place int"
     at = F.struct("doc_id", "place")
-    earliest = units.groupBy("digest").agg(F.min(at).alias("_first"), F.max(at).alias("_last")).where("_first < _last")
-    earliest = earliest.select("digest", "_first").checkpoint()  # stored, so that Spark can split a frequent unit
-    repeats = units.join(earliest, "digest").where(at > F.col("_first"))
-    places = repeats.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    units = named.mapInPandas(split_with_surroundings, f"{columns}, around binary")
+    earliest = units.groupBy("digest").agg(
+        F.min(F.struct("doc_id", "place", "around")).alias("_first"), F.max(at).alias("_last")
+    )
+    earliest = earliest.select(
+        "digest", F.struct("_first.doc_id", "_first.place").alias("_at"), "_first.around", "_last"
+    ).where("_at < _last")
+    earliest = earliest.drop("_last").checkpoint()  # stored, so that Spark can split a frequent unit
+    repeats = named.mapInPandas(split, columns).join(earliest, "digest").where(at > F.col("_at"))
+    found = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("place", "digest", "around")).alias("_found"))
+    found = found.select("doc_id", *[F.col(f"_found.{x}").alias(x) for x in ("place", "digest", "around")])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
                 (text, 0, [{"start": 0, "end": len(text)}] if text else [])
-                if places is None
-                else without_repeats(text, places, min_words)
-                for text, places in zip(batch["text"], batch["places"], strict=True)
+                if places is None or not text
+                else without_repeats(text, places, digests, around, min_words)
+                for text, places, digests, around in zip(
+                    batch["text"], batch["place"], batch["digest"], batch["around"], strict=True
+                )
             ]
             cleaned = pd.DataFrame(rows, columns=["text", "removed_words", "kept"], index=batch.index)
             yield pd.concat([batch[["doc_id"]], cleaned], axis=1)
 
-    return texts.join(places, "doc_id", "left").mapInPandas(cut, RESULT)
+    return texts.join(found, "doc_id", "left").mapInPandas(cut, RESULT)

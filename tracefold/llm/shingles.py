@@ -2,18 +2,45 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 
 WORDS = 5  # words in a shingle
-#: Texts are hashed in runs of about this many bytes.
-RUN_BYTES = 1_000_000
+#: Texts are hashed in runs of about this many characters.
+RUN_LENGTH = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(256, 0x100000001B3, np.uint64))
 _WEIGHTS = np.cumprod(np.full(WORDS, 0xD6E8FEB86659FD93, np.uint64))
-#: ASCII letters and digits, and all bytes of other characters, belong to words.
-_IN_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
+#: What a character is to words: outside them, part of one, or a word of its own.
+OUTSIDE, PART, ALONE = 0, 1, 2
+#: Scripts written without spaces, by their first and last character: each character counts as a word.
+_UNSPACED = [
+    (0x0E00, 0x0EFF),  # Thai, Lao
+    (0x1000, 0x109F),  # Burmese
+    (0x1780, 0x17FF),  # Khmer
+    (0x3040, 0x30FF),  # Japanese syllables
+    (0x3400, 0x9FFF),  # Chinese characters
+    (0xF900, 0xFAFF),
+    (0x20000, 0x323AF),
+]
+
+
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """Lower case and kind of every character, by code point."""
+    lower, kind = np.arange(0x110000, dtype=np.uint32), np.zeros(0x110000, np.uint8)
+    for code in range(_UNSPACED[-1][1] + 1):
+        char = chr(code)
+        if char.isalnum() or unicodedata.category(char)[0] == "M":
+            kind[code] = PART
+            if len(char.lower()) == 1:
+                lower[code] = ord(char.lower())
+    for first, last in _UNSPACED:
+        kind[first : last + 1] *= ALONE
+    return lower, kind
 
 
 def mix(hashes: np.ndarray) -> np.ndarray:
@@ -24,28 +51,34 @@ def mix(hashes: np.ndarray) -> np.ndarray:
 
 
 def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``raw, text ends, word starts, word hashes`` of texts laid end to end as UTF-8.
+    """``characters, text ends, word starts, word hashes`` of texts laid end to end.
 
-    ``raw`` starts with one zero byte and has one after each text; text ends and word
-    starts are positions in it.
+    The lower-cased characters start with a zero and have one after each text; text ends
+    and word starts are positions among them.
     """
-    encoded = [text.encode("utf-8", "replace") for text in texts]
-    raw = np.frombuffer(b"\0" + b"\0".join(encoded) + b"\0", np.uint8)
-    text_ends = np.cumsum([len(x) + 1 for x in encoded])
-    inside = _IN_WORD[raw]
-    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    joined = "\0" + "\0".join(texts) + "\0"
+    lower, kinds = _characters()
+    if joined.isascii():
+        chars = np.frombuffer(joined.lower().encode("ascii"), np.uint8)
+    else:
+        chars = lower[np.frombuffer(joined.encode("utf-32-le", "replace"), "<u4")]
+    text_ends = np.cumsum([len(x) + 1 for x in texts])
+    kind = kinds[chars]
+    inside = kind != OUTSIDE
+    joint = (kind[1:] == PART) & (kind[:-1] == PART)  # both characters belong to one word
+    starts = np.flatnonzero(inside[1:] & ~joint) + 1
     if not len(starts):
-        return raw, text_ends, starts, np.zeros(0, np.uint64)
-    lengths = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1 - starts
-    values = raw[inside].astype(np.uint64) + np.uint64(1)
+        return chars, text_ends, starts, np.zeros(0, np.uint64)
+    lengths = np.flatnonzero(inside[:-1] & ~joint) + 1 - starts
+    values = chars[inside].astype(np.uint64) + np.uint64(1)
     first = np.cumsum(lengths) - lengths
     place = np.arange(len(values)) - np.repeat(first, lengths)
     values = values * _POWERS[place & 255] + (place >> 8).astype(np.uint64)
-    return raw, text_ends, starts, mix(np.add.reduceat(values, first))
+    return chars, text_ends, starts, mix(np.add.reduceat(values, first))
 
 
 def _shingles_of_run(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    _, text_ends, starts, words = words_of([text.lower() for text in texts])
+    _, text_ends, starts, words = words_of(texts)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
     counts = np.bincount(np.searchsorted(text_ends, starts), minlength=len(texts))
@@ -63,14 +96,15 @@ def _shingles_of_run(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def shingle_hashes(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``first text, hashes, hashes per text`` for run after run of ``texts``.
 
-    Words are letters and digits of the lower-cased text.  Shingles repeat as in the
+    Words are runs of letters and digits of the lower-cased text; in scripts without
+    spaces each character is one.  Shingles repeat as in the
     text; a text of one to four words has one shingle, a text without words none.
     """
     run, size, first = [], 0, 0
     for text in texts:
         run.append(text)
         size += len(text)
-        if size >= RUN_BYTES:
+        if size >= RUN_LENGTH:
             yield first, *_shingles_of_run(run)
             first += len(run)
             run, size = [], 0
