@@ -6,6 +6,7 @@ import os
 import random
 import re
 import struct
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -220,12 +221,13 @@ def test_passages_cut_anywhere_match_brute_force(spark):
         texts[doc] = [*own[0], *passages[doc % 5], *own[1]]
     source = spark.createDataFrame([(n, " ".join(x)) for n, x in texts.items()], "doc_id long, text string").repartition(4)
     expected = _repeated_words(texts, 20)
-    missed = 0
+    missed = excess = 0
     for r in remove_repeated_passages(source).collect():
         kept = [w for n, w in enumerate(texts[r["doc_id"]]) if n not in expected[r["doc_id"]]]
-        missed += len(r["text"].split()) - len(kept)
-        assert set(kept) <= set(r["text"].split())
-    assert 0 <= missed <= 0.01 * sum(map(len, expected.values()))
+        left = r["text"].split()
+        missed += sum((Counter(left) - Counter(kept)).values())
+        excess += sum((Counter(kept) - Counter(left)).values())
+    assert missed <= 0.01 * sum(map(len, expected.values())) and excess <= 3
 
 
 def test_passages_without_spaces_and_odd_rows(spark):

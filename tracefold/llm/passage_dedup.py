@@ -1,15 +1,17 @@
 """Remove passages that an earlier document already has.
 
-A text is cut into units: its lines, and long lines into stretches of some nine words.
-Where a line is cut depends only on the words around the place, so a passage gets the
-same units wherever it stands, also when it starts and ends inside sentences or has
-none.  Units are normalised to their lower-cased words and hashed.  Over the whole
+A text is cut into units: its paragraphs, and long paragraphs into stretches of some nine
+words.  Where a paragraph is cut depends only on the words around the place, so a passage
+gets the same units wherever it stands and however its lines are wrapped, also when it
+starts and ends inside sentences or has none.  Units are normalised to their lower-cased words and hashed.  Over the whole
 collection the earliest occurrence of each unit stays, ranked by document id and place.
 
 Every later one is compared word by word with the surroundings of the earliest.  What
 is equal around it is removed if it has at least ``MIN_WORDS`` words, so common short
-phrases and lines stay.  The surroundings reach ``REACH`` words to both sides of a
+phrases stay.  The surroundings reach ``REACH`` words to both sides of a
 unit; neighbouring units carry the comparison on through passages of any length.
+One byte stands for each of these words, so about one end of a passage in 256 lies a
+word too far.
 
 Null texts count as empty, and documents without an id keep their text.  Rows that
 share an id count as one document: each unit of theirs is kept at its first place.
@@ -32,9 +34,8 @@ MIN_WORDS = 20
 SHORT_WORDS = 3
 #: Words compared on each side of a unit.
 REACH = 16
-#: A line is cut before a word whose hash is the least among this many on each side.
+#: A paragraph is cut before a word whose hash is the least among this many on each side.
 CUT_WINDOW = 4
-_LINE_ENDS = (10, 13)
 RESULT = "doc_id long, text string, removed_words long, kept array<struct<start:int,end:int>>"
 
 
@@ -47,7 +48,7 @@ class Units(NamedTuple):
     begin: np.ndarray  # its first word
     end: np.ndarray  # the word after its last
     starts: np.ndarray  # per word: its first character in its text
-    prints: np.ndarray  # per word: 16 bits of its hash, with REACH zeros around each text
+    prints: np.ndarray  # per word: one byte of its hash, with REACH zeros around each text
 
     def around(self, chosen: np.ndarray) -> np.ndarray:
         """Prints of the REACH words before and after each chosen unit; 0 beyond the text."""
@@ -57,7 +58,7 @@ class Units(NamedTuple):
 
 
 def _cuts(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Words before which a line is cut."""
+    """Words before which a paragraph is cut."""
     follower = np.zeros_like(words)
     follower[:-1] = np.where(owner[1:] == owner[:-1], words[1:], np.uint64(0))
     rank, least = mix(words + follower * np.uint64(3)), np.ones(len(words), bool)
@@ -78,17 +79,17 @@ def units_of(texts: list[str]) -> Iterator[Units]:
             last += 1
         chars, text_ends, starts, words = words_of(texts[first:last])
         owner = np.searchsorted(text_ends, starts)
-        lines = np.cumsum(np.isin(chars, _LINE_ENDS))[starts]
+        lines = np.cumsum(chars == ord("\n"))[starts]
         new = _cuts(words, owner)
         new[:1] = True
-        new[1:] |= (lines[1:] != lines[:-1]) | (owner[1:] != owner[:-1])
+        new[1:] |= (lines[1:] > lines[:-1] + 1) | (owner[1:] != owner[:-1])
         begin = np.flatnonzero(new)
         end = np.append(begin[1:], len(words)) if len(begin) else begin
         place = np.arange(len(words)) - np.repeat(begin, end - begin)
         ordered = mix(words + place.astype(np.uint64))
         digest = mix(np.add.reduceat(ordered, begin)) if len(begin) else ordered
-        prints = np.zeros(len(words) + REACH * (last - first + 1), np.uint16)
-        prints[np.arange(len(words)) + REACH * (owner + 1)] = (words >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
+        prints = np.zeros(len(words) + REACH * (last - first + 1), np.uint8)
+        prints[np.arange(len(words)) + REACH * (owner + 1)] = words % np.uint64(255) + np.uint64(1)
         text_starts = np.concatenate([[1], text_ends[:-1] + 1])
         yield Units(first, owner[begin], digest, begin, end, starts - text_starts[owner], prints)
         first = last
@@ -103,7 +104,7 @@ def without_repeats(
     prints of the words around them there.
     """
     units = next(units_of([text]))
-    theirs = np.frombuffer(b"".join(around), "<u2").reshape(-1, 2 * REACH)
+    theirs = np.frombuffer(b"".join(around), np.uint8).reshape(-1, 2 * REACH)
     own = places < len(units.digest)  # a row that shares its id may have other units
     own[own] = units.digest[places[own]].view(np.int64) == digests[own]
     places, theirs = places[own], theirs[own]
@@ -157,12 +158,12 @@ def remove_repeated_passages(
     at = F.struct("doc_id", "place")
     units = named.mapInPandas(split_with_surroundings, f"{columns}, around binary")
     earliest = units.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "place", "around")).alias("_first"), F.max(at).alias("_last")
+        F.min(F.struct("doc_id", "place", "around")).alias("_first"), F.count(F.lit(1)).alias("_times")
     )
-    earliest = earliest.select(
-        "digest", F.struct("_first.doc_id", "_first.place").alias("_at"), "_first.around", "_last"
-    ).where("_at < _last")
-    earliest = earliest.drop("_last").checkpoint()  # stored, so that Spark can split a frequent unit
+    earliest = earliest.where("_times > 1").select(
+        "digest", F.struct("_first.doc_id", "_first.place").alias("_at"), "_first.around"
+    )
+    earliest = earliest.checkpoint()  # stored, so that Spark can split a frequent unit
     repeats = named.mapInPandas(split, columns).join(earliest, "digest").where(at > F.col("_at"))
     found = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("place", "digest", "around")).alias("_found"))
     found = found.select("doc_id", *[F.col(f"_found.{x}").alias(x) for x in ("place", "digest", "around")])
