@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import os
 import random
 import re
@@ -187,6 +188,32 @@ def test_phone_numbers_of_any_country_are_hidden(spark):
     assert replace_personal_data(followed, "key").first()["text"] == f"{got[1]} 12 times"
 
 
+def test_accounts_addresses_and_tokens_are_hidden(spark):
+    found = [  # made up for the test
+        "DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "2001:db8:85a3::8a2e:370:7334",
+        "2001:0db8:85a3:0000:0000:8a2e:0370:7334", "030 12345678", "020 7946 0958", "01 23 45 67 89", "+49 30 12345678",
+        "api-key: k3yk3yk3yk3y", "access_token=abc123abc123", "Authorization: Bearer abcdefgh12345678.abc",
+    ]
+    clean = ["DE89 3704 0044 0532 0130 01", "at 10:20:30", "std::vector abc::def", "0.12345678901", "a bearer of telecommunications"]
+    rows = [(n, f"see {x}, then") for n, x in enumerate([*found, *clean])]
+    source = spark.createDataFrame(rows, "n int, text string")
+    got = [r["text"][4:-6] for r in replace_personal_data(source, "key").orderBy("n").collect()]
+    assert got[len(found) :] == clean
+
+    def layout(text: str) -> str:
+        return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "0", text)))
+
+    for old, new in zip(found, got, strict=False):
+        assert new != old and layout(new) == layout(old)
+    for account in got[:3]:
+        plain = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert got[0].replace(" ", "") == got[1] and got[0][:2] == "DE"
+    assert all(ipaddress.ip_address(x) for x in got[3:5])
+    assert got[5][1:].replace(" ", "") == got[8][4:].replace(" ", "")
+    assert replace_personal_data(source.limit(0), "key").count() == 0
+
+
 def test_repeated_passages_stay_in_the_earliest_document_only(spark, empty):
     rows = [(2, f"Own start of two. {PASSAGE} Own end."), (1, f"First {PASSAGE} last."), (3, None), (4, ""), (None, PASSAGE)]
     source = spark.createDataFrame(rows, "doc_id long, text string")

@@ -5,10 +5,12 @@ a card number becomes another card number with a valid check digit, a date
 another date written the same way.  Equal values get equal pseudonyms in every
 document, so records stay linked, and different values of a format never meet.
 
-Found are e-mail addresses, payment cards (valid check digit), IPv4 addresses
-(octets up to 255), phone numbers, US social security numbers, dates from 1904
-to 2103 that exist in the calendar, access keys and assigned passwords.  Other
-numbers stay as they are.  A null text stays null.
+Found are e-mail addresses, payment cards and IBANs (valid check digits), IPv4
+addresses (octets up to 255), IPv6 addresses, phone numbers with a country code or
+a leading zero or grouped as in North America, US social security numbers, dates
+from 1904 to 2103 that exist in the calendar, access keys, bearer tokens and
+assigned passwords.  Other numbers stay as they are.  A null text stays null, an
+empty one empty; repeated rows get the same text.
 """
 
 from __future__ import annotations
@@ -32,10 +34,23 @@ PHONE = (
     r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
     rf"|\+1{_DIGIT}{{10}}(?!\w)|\+3[34](?:[ .-]?\(0\))?{_DIGIT}{{9}}(?!\w)|{COUNTRY}{_DIGIT}{{7,14}}(?!\w))"
 )
+#: A leading zero and 8 to 11 more digits in any grouping, but no longer number such as a card's.
+LOCAL_PHONE = rf"(?<![\w.,:+/-])0(?!\d(?:[ -]?\d){{11,17}}(?!\w))[1-9]{_DIGIT}{{7,10}}(?!\w)"
+IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+_HEX = "[0-9A-Fa-f]{1,4}"
+#: Eight groups, or fewer around a double colon; one digit at least tells them from names in code.
+LONG_ADDRESS = (
+    rf"(?<![\w:.])(?={_HEX}:)(?=[A-Fa-f:]{{0,39}}\d)"
+    rf"(?:(?:{_HEX}:){{7}}{_HEX}|{_HEX}(?::{_HEX}){{0,6}}::(?:{_HEX}(?::{_HEX}){{0,6}})?)(?![\w:])"
+)
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
-PASSWORD = r"""(?i:(?<!\w)(?:password|passwd|pwd|secret|token|api_?key)["']?\s{0,3}[=:]\s{0,3}["']?)[\w+/.-]{6,}+"""
-ANY = "|".join([PASSWORD, EMAIL, DATE, ADDRESS, SOCIAL, PHONE, CARD, ACCESS_KEY])
+PASSWORD = r"""(?i:(?<![A-Za-z0-9])(?:password|passwd|pwd|secret|token|(?:api|access)[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[\w+/.-]{6,}+"""
+_BEARER = r"(?i:(?<!\w)bearer\s{1,3})"
+BEARER = _BEARER + r"(?=[A-Za-z_+/.~-]*+\d)[\w+/.~-]{16,}+"
+ANY = "|".join(
+    [PASSWORD, BEARER, EMAIL, IBAN, LONG_ADDRESS, DATE, ADDRESS, SOCIAL, PHONE, LOCAL_PHONE, CARD, ACCESS_KEY]
+)
 
 
 def _number(key: str, turn: int, half: Column) -> Column:
@@ -44,7 +59,7 @@ def _number(key: str, turn: int, half: Column) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def _shifted(text: Column, key: str, turn: int, half: Column) -> Column:
+def _shifted(text: Column, key: str, turn: int, half: Column, letters: int) -> Column:
     """Move each ASCII digit and letter within its kind; other characters stay."""
     stream = F.sha2(F.concat(F.lit(f"{key}|{turn}|"), half), 512)
 
@@ -57,24 +72,27 @@ def _shifted(text: Column, key: str, turn: int, half: Column) -> Column:
 
         return (
             F.when(char.between("0", "9"), within("0", 10))
-            .when(char.between("a", "z"), within("a", 26))
-            .when(char.between("A", "Z"), within("A", 26))
+            .when(char.between("a", "z"), within("a", letters))
+            .when(char.between("A", "Z"), within("A", letters))
             .otherwise(char)
         )
 
     return F.array_join(F.transform(F.split(text, ""), move), "")
 
 
-def permute_text(text: Column, key: str) -> Column:
-    """Keyed permutation of the strings with the same pattern of digits, letters and signs."""
+def permute_text(text: Column, key: str, letters: int = 26) -> Column:
+    """Keyed permutation of the strings with the same pattern of digits, letters and signs.
+
+    Only the first ``letters`` letters of the alphabet occur.
+    """
     middle = F.floor(F.length(text) / 2).cast("int")
     left, right = F.left(text, middle), F.substring(text, middle + 1, F.length(text))
     halves = F.struct(left.alias("a"), right.alias("b"))
 
     def turn(pair: Column, n: int) -> Column:  # halves change places, so the lengths stay aligned
         if n % 2:
-            return F.struct(_shifted(pair["a"], key, n, pair["b"]).alias("a"), pair["b"].alias("b"))
-        return F.struct(pair["a"].alias("a"), _shifted(pair["b"], key, n, pair["a"]).alias("b"))
+            return F.struct(_shifted(pair["a"], key, n, pair["b"], letters).alias("a"), pair["b"].alias("b"))
+        return F.struct(pair["a"].alias("a"), _shifted(pair["b"], key, n, pair["a"], letters).alias("b"))
 
     return _in_turns(halves, turn, lambda pair: F.concat(pair["a"], pair["b"]))
 
@@ -118,6 +136,32 @@ def _card(found: Column, key: str) -> Column:
     return F.when(valid, _laid_out(found, F.concat(moved, _check_digit(moved)))).otherwise(found)
 
 
+def _iban(found: Column, key: str) -> Column:
+    """Country and layout stay, the account is permuted and gets new check digits."""
+    plain = F.replace(found, F.lit(" "))
+    country, account = F.left(plain, F.lit(2)), F.substring(plain, F.lit(5), F.length(plain))
+
+    def remainder(text: Column) -> Column:  # letters count as 10 to 35
+        def add(total: Column, char: Column) -> Column:
+            letter = total * 100 + F.ascii(char) - 55
+            return F.pmod(F.when(char.between("0", "9"), total * 10 + F.ascii(char) - 48).otherwise(letter), F.lit(97))
+
+        return F.aggregate(F.split(text, ""), F.lit(0), add)
+
+    def written(moved: Column) -> Column:
+        check = F.lpad((98 - remainder(F.concat(moved, country, F.lit("00")))).cast("string"), 2, "0")
+        new = F.concat(country, check, moved)
+
+        def char(kept: Column, place: Column) -> Column:
+            number = F.length(F.replace(F.left(found, place + 1), F.lit(" ")))
+            return F.when(kept == " ", kept).otherwise(F.substring(new, number, F.lit(1)))
+
+        return F.array_join(F.transform(F.split(found, ""), char), "")
+
+    valid = remainder(F.concat(account, F.left(plain, F.lit(4)))) == 1
+    return F.when(valid, F.transform(F.array(permute_text(account, key)), written)[0]).otherwise(found)
+
+
 def _laid_out(found: Column, digits: Column) -> Column:
     """``digits`` with the spaces, dashes and brackets of ``found``."""
 
@@ -129,8 +173,8 @@ def _laid_out(found: Column, digits: Column) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    """The country code stays; the other digits are permuted, however they are written."""
-    code = F.regexp_replace(F.regexp_extract(found, f"^{COUNTRY}", 0), r"\D", "")
+    """The country code or leading zero stays; the other digits are permuted, however they are written."""
+    code = F.regexp_replace(F.regexp_extract(found, f"^(?:{COUNTRY}|0)", 0), r"\D", "")
     digits = F.regexp_replace(found, r"\D", "")
     national = F.substring(digits, F.length(code) + 1, F.length(digits))
     return _laid_out(found, F.concat(code, permute_text(national, key)))
@@ -190,12 +234,15 @@ def pseudonym(found: Column, key: str) -> Column:
     local = F.substring_index(found, "@", 1)
     return (
         F.when(whole(PASSWORD), after(PASSWORD.rsplit("[", 1)[0]))
+        .when(whole(BEARER), after(f"^{_BEARER}"))
         .when(found.contains("@"), F.concat(permute_text(local, key), F.lit("@"), F.substring_index(found, "@", -1)))
         .when(found.startswith("AKIA"), after("^AKIA"))
+        .when(whole(IBAN), _iban(found, key))
+        .when(whole(LONG_ADDRESS), permute_text(found, key, letters=6))
         .when(whole(ADDRESS), _address(found, key))
         .when(whole(DATE), _date(found, key))
-        .when(whole(PHONE), _phone(found, key))
         .when(whole(SOCIAL), after(r"^\d"))
+        .when(whole(f"{PHONE}|{LOCAL_PHONE}"), _phone(found, key))
         .otherwise(_card(found, key))
     )
 
