@@ -54,11 +54,8 @@ def _write_export(folder: str, export_id: int, sep: str, lines: list[str]) -> No
 
 @pytest.mark.parametrize("sep", ["\n", "\r\n"])
 def test_read_export_keeps_values_and_order(spark, scratch, sep):
-    # This reader skips empty lines only; scan_export_lines also skips lines of white space.
-    lines = [line for line in RECORDS if line.strip() or line == ""]
-    folder = os.path.join(scratch, "files")
-    _write_export(folder, 7, sep, [line for line in lines if line != "   "])
-    got = rows_by(read_export(spark, {sep: [folder]}), "row_num")
+    _write_export(scratch, 7, sep, RECORDS)
+    got = rows_by(read_export(spark, scratch), "row_num")
     want = [(c1, c2.replace("{sep}", sep) if c2 else c2) for c1, c2 in EXPECTED]
     assert [(r["col1"], r["col2"]) for r in got] == want
     assert [r["row_num"] for r in got] == list(range(1, len(want) + 1))
@@ -68,8 +65,8 @@ def test_read_export_keeps_values_and_order(spark, scratch, sep):
 def test_read_export_rejects_overlong_records(spark, scratch):
     folder = os.path.join(scratch, "files")
     _write_export(folder, 1, "\n", ["APD1,", "a@b.com,one,two"])
-    with pytest.raises(Exception, match="(?i)read"):
-        read_export(spark, {"\n": [folder]}).collect()
+    with pytest.raises(Exception, match="more than two fields"):
+        read_export(spark, folder).collect()
 
 
 def test_message_table_round_trip(spark, scratch):
@@ -110,9 +107,9 @@ def test_write_tables_counts_rows(spark, scratch):
 def test_na_tokens_option(spark, scratch):
     folder = os.path.join(scratch, "files")
     _write_export(folder, 3, "\n", ["APD1,", "a@b.com,NA", "a@b.com,#N/A", "a@b.com,NAB"])
-    plain = rows_by(read_export(spark, {"\n": [folder]}), "row_num")
+    plain = rows_by(read_export(spark, folder), "row_num")
     assert [r["col2"] for r in plain] == [None, "NA", "#N/A", "NAB"]
-    tokens = rows_by(read_export(spark, {"\n": [folder]}, na_tokens=True), "row_num")
+    tokens = rows_by(read_export(spark, folder, na_tokens=True), "row_num")
     assert [r["col2"] for r in tokens] == [None, None, None, "NAB"]
 
 

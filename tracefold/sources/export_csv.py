@@ -1,106 +1,35 @@
-"""Scan raw export CSV files: headerless, two text fields, order preserved.
-
-Reader settings that keep the evidence intact:
-
-* ``multiLine`` with ``escape='"'`` keeps quoted line breaks and doubled
-  quotes inside one record; a multi-line file is read whole by one task, so
-  scanning scales across files.
-* ``lineSep`` is the file's own record terminator.  A wrong value corrupts
-  silently (LF files merge records under CRLF; CRLF files keep a trailing CR
-  under LF), so files are grouped by terminator and each group is scanned with
-  its own setting.
-* ``maxColumns=2`` makes a record with more than two fields fail the scan
-  instead of being truncated.  Shorter records are padded with nulls.
-* White space is never trimmed and nothing but an empty field becomes null.
-
-Record order comes from ``monotonically_increasing_id`` taken directly on the
-scan: a whole file sits in one partition, so the id follows file order.  The
-scanned records are checkpointed once so that every later branch sees the
-same ids, and are then numbered with the chunked prefix sum of
-``tracefold.operators.records``.
-"""
+"""Read raw export CSV files into ordered records without altering any value."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tracefold.config import DEFAULT_CONFIG, TransformConfig
-from tracefold.functions.text import is_na_token, strip_leading_bom
-from tracefold.operators.records import sequence_records
-from tracefold.sources.storage import checkpoint_root
-
-RAW_SCHEMA = T.StructType([
-    T.StructField("col1", T.StringType()),
-    T.StructField("col2", T.StringType()),
-    T.StructField("export_id", T.LongType()),
-])
-
-# Export-file options; ``lineSep`` is added per group of files.
-EXPORT_READ_OPTIONS = {
-    "header": "false",
-    "multiLine": "true",
-    "quote": '"',
-    "escape": '"',
-    "maxColumns": "2",
-    "mode": "PERMISSIVE",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
-
-
-def scan_export_files(
-    spark: SparkSession, folders_by_line_sep: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Scan export folders laid out as ``<folder>/export_id=<id>/<file>.csv``.
-
-    ``folders_by_line_sep`` maps a record terminator (``"\\n"`` or ``"\\r\\n"``)
-    to the folders whose files use it.  Returns ``export_id, ord, col1, col2``
-    where ``ord`` increases in file order within each file.
-    """
-    scans = []
-    for line_sep, folders in folders_by_line_sep.items():
-        for folder in folders:
-            df = (
-                spark.read.schema(RAW_SCHEMA)
-                .options(**EXPORT_READ_OPTIONS)
-                .option("lineSep", line_sep)
-                .option("basePath", folder)
-                .csv(folder)
-            )
-            scans.append(df.withColumn("ord", F.monotonically_increasing_id()))
-    if not scans:
-        raise ValueError("no export folders given")
-    out = scans[0]
-    for df in scans[1:]:
-        out = out.unionByName(df)
-    return out.select("export_id", "ord", "col1", "col2")
+from tracefold.functions.text import is_na_token
+from tracefold.operators.records import number_rows
+from tracefold.sources.export_lines import scan_export_lines
 
 
 def read_export(
     spark: SparkSession,
-    folders_by_line_sep: Mapping[str, Sequence[str]],
+    folder: str,
     config: TransformConfig = DEFAULT_CONFIG,
     na_tokens: bool = False,
+    one_line_records: bool = False,
 ) -> DataFrame:
-    """Ordered records ``export_id, row_num, col1, col2`` of the export files.
-
-    Values are exactly as in the files except that a byte-order mark opening a
-    file is not part of the first record's ``col1``.  Only an empty field is
-    missing; with ``na_tokens=True`` a field that is exactly one of the tokens
-    common CSV readers treat as missing (``NA``, ``null``, ``#N/A``, ...) is
-    read as null too.
+    """Ordered records ``export_id, row_num, col1, col2`` of headerless two-field files.
+
+    The files lie at ``<folder>/export_id=<id>/<file>``, one for each export, with
+    either line ending; a large file is split over many tasks.  Values are exactly as
+    in the files except that a byte-order mark opening a file is not part of the first
+    record's ``col1``.  A record of more than two fields fails the scan.  Only an empty
+    field is missing; with ``na_tokens=True`` a field that is exactly one of the tokens
+    common CSV readers treat as missing (``NA``, ``null``, ``#N/A``, ...) is read as
+    null too.  ``one_line_records`` is faster where no field holds a line break.
     """
-    checkpoint_root(spark)
-    scanned = scan_export_files(spark, folders_by_line_sep).checkpoint()
-    numbered = sequence_records(scanned, config)
-    col1 = F.when(F.col("row_num") == 1, strip_leading_bom(F.col("col1"))).otherwise(F.col("col1"))
-    col2 = F.col("col2")
+    records = number_rows(scan_export_lines(spark, folder, one_line_records), config)
+    fields = [F.col("col1"), F.col("col2")]
     if na_tokens:
-        col1 = F.when(~is_na_token(col1), col1)
-        col2 = F.when(~is_na_token(col2), col2)
-    return numbered.select("export_id", "row_num", col1.alias("col1"), col2.alias("col2"))
+        fields = [F.when(~is_na_token(field), field) for field in fields]
+    return records.select("export_id", "row_num", fields[0].alias("col1"), fields[1].alias("col2"))
