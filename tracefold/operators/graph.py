@@ -22,6 +22,7 @@ def _reattach(links: DataFrame, with_self: bool) -> DataFrame:
     """Link each node's neighbours ``b`` (and the node) to the smallest of them all."""
     smallest = links.groupBy("a").agg(F.min("b").alias("_least"))
     smallest = smallest.select(F.col("a").alias("_node"), F.least("a", "_least").alias("_least"))
+    smallest = smallest.checkpoint()  # as a stored table, so that Spark can split a node with many links in the join
     moved = links.join(smallest, F.col("a") == F.col("_node"))
     if with_self:  # every link has a > b, so the smallest neighbour is below the node
         moved = moved.select(F.explode(F.array("a", "b")).alias("a"), F.col("_least").alias("b"))
