@@ -79,7 +79,7 @@ def exact_duplicates(
     maybe = tested.where("_maybe").drop("_maybe")
     groups = maybe.groupBy("text_sha256").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
-    )
+    ).checkpoint()  # as a stored table, so that Spark can split a large group in the join below
     single = tested.where("NOT _maybe").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256"
     )
