@@ -19,6 +19,7 @@ from tracefold.schemas import MESSAGE_FEED
 STREAMS = {
     "stream_clean_messages": 3,
     "stream_land_export_rows": 4,
+    "stream_conversation_sessions": 2,
 }
 
 
