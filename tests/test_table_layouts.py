@@ -20,6 +20,7 @@ STREAMS = {
     "stream_clean_messages": 3,
     "stream_land_export_rows": 4,
     "stream_conversation_sessions": 2,
+    "stream_feed_dedup": 4,
 }
 
 
