@@ -21,6 +21,7 @@ STREAMS = {
     "stream_land_export_rows": 4,
     "stream_conversation_sessions": 2,
     "stream_feed_dedup": 4,
+    "stream_feed_message_state": 3,
 }
 
 
