@@ -22,6 +22,7 @@ STREAMS = {
     "stream_conversation_sessions": 2,
     "stream_feed_dedup": 4,
     "stream_feed_message_state": 3,
+    "stream_hourly_activity_watermarked": 1,
 }
 
 
