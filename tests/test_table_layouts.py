@@ -23,6 +23,7 @@ STREAMS = {
     "stream_feed_dedup": 4,
     "stream_feed_message_state": 3,
     "stream_hourly_activity_watermarked": 1,
+    "stream_hourly_feed_activity": 2,
 }
 
 
