@@ -24,6 +24,7 @@ STREAMS = {
     "stream_feed_message_state": 3,
     "stream_hourly_activity_watermarked": 1,
     "stream_hourly_feed_activity": 2,
+    "stream_late_arrivals": 1,
 }
 
 
