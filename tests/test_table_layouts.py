@@ -25,6 +25,7 @@ STREAMS = {
     "stream_hourly_activity_watermarked": 1,
     "stream_hourly_feed_activity": 2,
     "stream_late_arrivals": 1,
+    "stream_spoliation_alerts": 1,
 }
 
 
