@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,6 +128,28 @@ def test_lines_of_split_files_make_the_same_records(spark, scratch, sep):
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
 
 
+def test_records_cut_by_batches_of_lines(spark, scratch):
+    long = '"' + "{sep}".join(f"line {n}" for n in range(9)) + '"'
+    for export_id, sep in ((7, "\n"), (8, "\r\n"), (9, "\n")):
+        _write_export(scratch, export_id, sep, [*RECORDS, f"a@b.com,{long}", "b@c.com,end"])
+    whole = rows_by(scan_export_lines(spark, scratch), "export_id", "ord")
+    assert [r["col2"] for r in whole if r["export_id"] == 8][-2:] == [long.strip('"').replace("{sep}", "\r\n"), "end"]
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for size in ("1", "2", "5"):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+            assert rows_by(scan_export_lines(spark, scratch), "export_id", "ord") == whole
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+
+
+def test_whole_records_stay_where_they_were_read(spark, scratch):
+    _write_export(scratch, 7, "\n", RECORDS)
+    plan = scan_export_lines(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    # Only the pieces of cut records are gathered; whole records join them afterwards.
+    assert plan.startswith("Union") and re.search(r"Filter .*NOT _whole#", plan)
+
+
 def test_csv_files_to_written_tables(spark, scratch):
     files, out = os.path.join(scratch, "files"), os.path.join(scratch, "out")
     lines = ["APD1,", "  ", "Date and time:,2021-03-04 05:06", "", "a@b.com,hello", "b@c.com,"]

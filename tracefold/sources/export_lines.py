@@ -3,17 +3,22 @@
 A file is read as lines, so Spark can cut it anywhere.  A line starts a record when
 an even number of quotes stands before it in the file; the quotes of the splits
 before its own are summed in a table of one row per split.  The lines of a record
-are then put together and parsed.  A CR that ends a record stands outside quotes
-and belongs to its terminator, so LF and CRLF files need no setting.
+are then put together where they were read; only records that a batch of lines or
+a split cuts in two are shuffled for it.  A CR that ends a record stands outside
+quotes and belongs to its terminator, so LF and CRLF files need no setting.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracefold.functions.text import strip_leading_bom
-from tracefold.operators.scan import chunked_scan
 from tracefold.sources.storage import checkpoint_root
 
 
@@ -21,6 +26,49 @@ def _count(text: str, char: str) -> F.Column:
     return F.length(text) - F.length(F.replace(F.col(text), F.lit(char), F.lit("")))
 
 
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the lines of each record together, as far as they lie in one batch and split.
+
+    ``_whole`` is false for a piece that may belong to a record begun before it or
+    going on after it.  ``_record`` is the ``ord`` of the record that a piece begins.
+    """
+    total = opened = 0  # quotes before the next line: all so far, and those before its split
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ords, before, first = (batch[name].to_numpy(zero_copy_only=False) for name in ("ord", "_before", "_opens"))
+        sums = total + np.concatenate([[0], np.cumsum(pc.count_substring(batch["value"], '"').to_numpy())])
+        bases = np.maximum.accumulate(np.where(first, sums[:-1], opened))
+        total, opened = sums[-1], bases[-1]
+        starts = (before + sums[:-1] - bases) % 2 == 0
+        cuts = starts | first
+        cuts[0] = True
+        places = np.flatnonzero(cuts)
+        ends_here = np.append((starts & ~first)[places[1:]], False)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(places, len(cuts)), pa.int32()), batch["value"])
+        yield pa.RecordBatch.from_pydict({
+            "export_id": batch["export_id"].take(pa.array(places)),
+            "ord": pa.array(ords[places]),
+            "value": pc.binary_join(lists, "\n"),
+            "_record": pa.array(ords[places], mask=~starts[places]),
+            "_whole": pa.array(starts[places] & ends_here),
+        })
+
+
+def _records_of(lines: DataFrame) -> DataFrame:
+    """``export_id, ord, value``: records of one or more lines, from the lines in file order."""
+    pieces = lines.select("export_id", "ord", "value", "_before", "_opens").mapInArrow(
+        _join_lines, "export_id long, ord long, value string, _record long, _whole boolean"
+    )
+    upto = Window.partitionBy("export_id").orderBy("ord").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = F.array_sort(F.collect_list(F.struct("ord", "value")))
+    cut = pieces.where("NOT _whole").withColumn("_record", F.max("_record").over(upto))
+    mended = cut.groupBy("export_id", F.col("_record").alias("ord")).agg(
+        F.array_join(F.transform(parts, lambda part: part["value"]), "\n").alias("value")
+    )
+    return pieces.where("_whole").select("export_id", "ord", "value").unionByName(mended)
+
+
 def scan_export_lines(spark: SparkSession, folder: str, one_line_records: bool = False) -> DataFrame:
     """``export_id, ord, col1, col2`` of the files ``<folder>/export_id=<id>/<file>``, one for each export.
 
@@ -48,20 +96,12 @@ def scan_export_lines(spark: SparkSession, folder: str, one_line_records: bool =
     before = Window.partitionBy("export_id").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("export_id", "_split", "_first", F.coalesce(F.sum("_quotes").over(before), F.lit(0)).alias("_before"))
     # A split has no more lines than bytes, so twice its offset leaves room for its lines.
-    placed = lines.drop("_file").join(splits, ["export_id", "_split"]).withColumn(
-        "ord", 2 * F.col("_split") + F.col("_id") - F.col("_first")
-    )
+    # With one row per split sent to every task, the lines stay in file order where they are.
+    placed = lines.drop("_file").join(F.broadcast(splits), ["export_id", "_split"]).withColumns({
+        "ord": 2 * F.col("_split") + F.col("_id") - F.col("_first"), "_opens": F.col("_id") == F.col("_first"),
+    })
     if not one_line_records:
-        earlier = Window.partitionBy("export_id", "_split").orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
-        quotes = F.col("_before") + F.coalesce(F.sum(_count("value", '"')).over(earlier), F.lit(0))
-        starts = placed.withColumn("_start", F.when(quotes % 2 == 0, F.col("ord")))
-        placed = chunked_scan(
-            starts, ["export_id"], ["_split"], [F.col("ord")], running_max=F.col("_start"), running_max_col="_record"
-        )
-        parts = F.array_sort(F.collect_list(F.struct("ord", "value")))
-        placed = placed.groupBy("export_id", F.col("_record").alias("ord")).agg(
-            F.array_join(F.transform(parts, lambda part: part["value"]), "\n").alias("value")
-        )
+        placed = _records_of(placed)
     opening = F.when(F.col("ord") == 0, strip_leading_bom(F.col("value"))).otherwise(F.col("value"))
     records = placed.select("export_id", "ord", F.regexp_replace(opening, r"\r\z", "").alias("value"))
     records = records.where(~F.col("value").rlike(r"^[ \t]*\z"))
