@@ -68,3 +68,17 @@ def test_empty_and_equal_versions(spark):
     assert export_changes(records, records).count() == 0
     assert export_changes(none, none).count() == 0
     assert export_changes(none, records).where("change = 'added'").count() == 3
+
+
+def test_few_differences_are_fetched_without_moving_the_versions(spark, scratch):
+    rows = spark.range(1, 20_001).selectExpr("1L AS export_id", "id AS row_num", "'a' AS col1", "sha2(string(id), 256) AS col2")
+    rows.write.parquet(f"{scratch}/earlier")
+    rows.selectExpr("export_id", "row_num", "col1", "IF(row_num = 9, 'x', col2) AS col2").write.parquet(f"{scratch}/later")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")  # less than a version
+        changes = export_changes(spark.read.parquet(f"{scratch}/earlier"), spark.read.parquet(f"{scratch}/later"))
+        assert sorted((r.change, r.earlier_row_num, r.later_row_num) for r in changes.collect()) == [("added", None, 9), ("removed", 9, None)]
+        assert "Exchange hashpartitioning" not in changes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)

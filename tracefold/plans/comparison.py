@@ -20,13 +20,13 @@ from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracefold.operators.scan import chunked_scan
 from tracefold.plans.common import write_table
-from tracefold.sources.storage import checkpoint_root
+from tracefold.sources.storage import checkpoint_root, fresh_folder
 
 CHANGES_TABLE = "export_changes"
 SLICE_RECORDS = 50_000
@@ -90,7 +90,7 @@ def _anchors(records: DataFrame, slice_records: int) -> DataFrame:
         F.count_if("later").alias("_new"), F.count_if(~F.col("later")).alias("_old"),
         F.min(F.when(~F.col("later"), F.col("row_num"))).alias("old"),
         F.min(F.when(F.col("later"), F.col("row_num"))).alias("new"),
-    ).where("_new = 1 AND _old = 1").select("export_id", "old", "new")
+    ).where("_new = 1 AND _old = 1").select("export_id", "old", "new").checkpoint()  # ranked twice
     ranked = _ranked(_ranked(once, "old", slice_records), "new", slice_records)
     # Anchors whose ranks fall into one slice can't cross those of another slice.
     part = F.expr(f"(old_rank - 1) div {int(slice_records)}")
@@ -138,8 +138,11 @@ def export_changes(
             F.struct(F.lit(True).alias("later"), F.col("new").alias("row_num")),
         )).alias("_mark"),
     ).select("export_id", "anchor", "_mark.*")
-    placed = records.join(marks, ["export_id", "later", "row_num"], "left")
-    placed = placed.withColumn("_slice", F.expr(f"row_num div {int(slice_records)}"))
+    # Records and marks meet in the slices that the scan below runs over, and are shuffled once for both.
+    placed = records.drop("check").withColumn("_record", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    placed = placed.withColumn("_slice", F.expr(f"row_num div {int(slice_records)}")).repartition("export_id", "later", "_slice")
+    same_row = Window.partitionBy("export_id", "later", "_slice", "row_num")
+    placed = placed.withColumn("anchor", F.max("anchor").over(same_row)).where("_record").drop("_record")
     placed = chunked_scan(
         placed, ["export_id", "later"], ["_slice"], [F.col("row_num")],
         running_max=F.when(F.col("anchor").isNotNull(), F.struct("anchor", F.col("row_num").alias("start"))),
@@ -154,11 +157,19 @@ def export_changes(
     ]).where("old.print != new.print")
     found = lists.select(
         "export_id", _differences("old.row_num", "old.print", "new.row_num", "new.print").alias("_found")
-    ).checkpoint()
+    )
+    sides = F.array(*[F.struct(F.lit(c).alias("change"), F.col(f"_found.{c}").alias("rows")) for c in ("removed", "added")])
+    numbers = found.select("export_id", F.explode(sides).alias("_side")).select(
+        "export_id", "_side.change", F.explode("_side.rows").alias("row_num")
+    )
+    # Read back from files, whose size is known: few numbers are sent to the versions, which then stay in place.
+    path = fresh_folder(earlier.sparkSession, "differing-records")
+    numbers.write.partitionBy("change").parquet(path)
+    numbers = earlier.sparkSession.read.schema("export_id long, row_num long, change string").parquet(path)
 
     def rows_of(version: DataFrame, change: str, place: str, other: str) -> DataFrame:
-        numbers = found.select("export_id", F.explode(f"_found.{change}").alias("row_num"))
-        return version.join(numbers, ["export_id", "row_num"]).select(
+        listed = numbers.where(F.col("change") == change).select("export_id", "row_num")
+        return version.join(listed, ["export_id", "row_num"]).select(
             "export_id", F.lit(change).alias("change"), F.col("row_num").cast("long").alias(place),
             F.lit(None).cast("long").alias(other), "col1", "col2",
         )
