@@ -35,6 +35,16 @@ def test_index_counts_positions_and_finds_phrases(spark, scratch):
     assert word_index(messages.limit(0)).count() == 0
 
 
+def test_index_moves_each_word_of_a_message_once(spark):
+    messages = spark.createDataFrame([(1, 1, "a b a"), (1, 2, "b")], "export_id long, row_num long, message_text string")
+    index = word_index(messages)
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Exchange") == 1
+    assert [(r["word"], r["row_num"], r["positions"]) for r in rows_by(index, "word", "row_num")] == [
+        ("a", 1, [1, 3]), ("b", 1, [2]), ("b", 2, [1])
+    ]
+
+
 def test_index_and_texts_give_the_same_hits(spark):
     messages = runs.clean_messages(spark, data_dir("sf0.001")).select("export_id", "row_num", "message_text")
     terms = [*DEFAULT_TERMS, "the", "see", "of the", *(f"{a} {b}" for a in ("to", "in", "on") for b in ("the", "a", "all"))]

@@ -25,8 +25,8 @@ def _words(text: Column) -> Column:
 
 def words_of(text: Column) -> Column:
     """The words of a text in lower case and in order, none for a null text."""
-    words = F.split(F.trim(_words(F.coalesce(text, F.lit("")))), " ")
-    return F.filter(words, lambda word: word != "")
+    word = F.lit(r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*")
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), word, F.lit(0))
 
 
 def term_hits(text: Column, terms: Sequence[str]) -> Column:

@@ -6,8 +6,11 @@ after that a list of terms reads only the rows of its own words, however long it
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +21,40 @@ INDEX = "word string, export_id long, row_num long, positions array<long>"
 _KEY = ["word", "export_id", "row_num"]
 
 
+def _word_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per message and word of it, with all positions, from ``export_id, row_num, _words``."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        lists = pc.split_pattern(batch["_words"], " ")
+        words, message = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+        position = np.arange(len(words)) - np.searchsorted(message, np.arange(batch.num_rows))[message] + 1
+        coded = words.dictionary_encode()
+        group = message * len(coded.dictionary) + coded.indices.to_numpy()
+        order = np.argsort(group, kind="stable")
+        starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+        first = order[starts]
+        ends = pa.array(np.append(starts, len(words)), pa.int32())
+        yield pa.RecordBatch.from_pydict({
+            "word": words.take(pa.array(first)),
+            "export_id": batch["export_id"].take(pa.array(message[first])),
+            "row_num": batch["row_num"].take(pa.array(message[first])),
+            "positions": pa.ListArray.from_arrays(ends, pa.array(position[order])),
+        })
+
+
 def word_index(messages: DataFrame) -> DataFrame:
     """``word, export_id, row_num, positions``: where each word stands in each message, counted from 1.
 
-    Rows are dealt by ranges of the whole key and sorted, so a frequent word spreads over
-    many tasks and files, and a search skips the files without its words.
+    A message's words are brought together where the message lies.  The rows are then dealt
+    by ranges of the whole key and sorted, so a frequent word spreads over many tasks and
+    files, and a search skips the files without its words.
     """
     checkpoint_root(messages.sparkSession)
-    texts = messages.select("export_id", "row_num", words_of(F.col("message_text")).alias("_words"))
+    words = F.array_join(words_of(F.col("message_text")), " ")
+    texts = messages.select("export_id", "row_num", words.alias("_words")).where("_words != ''")
     texts = texts.checkpoint()  # the ranges are measured before the rows are dealt
-    placed = texts.select("export_id", "row_num", F.posexplode("_words").alias("_at", "word")).repartitionByRange(*_KEY)
-    positions = F.array_sort(F.collect_list((F.col("_at") + 1).cast("long"))).alias("positions")
-    return placed.groupBy(*_KEY).agg(positions).sortWithinPartitions(*_KEY)
+    return texts.mapInArrow(_word_positions, INDEX).repartitionByRange(*_KEY).sortWithinPartitions(*_KEY)
 
 
 def term_messages(index: DataFrame, terms: Sequence[str]) -> DataFrame:
