@@ -143,6 +143,37 @@ def test_records_cut_by_batches_of_lines(spark, scratch):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
 
 
+def test_records_of_split_files_are_numbered_where_they_lie(spark, scratch):
+    one_line = [line for line in RECORDS if "{sep}" not in line]
+    _write_export(scratch, 7, "\n", RECORDS)
+    _write_export(scratch, 8, "\r\n", ["\ufeff", *one_line[1:], '"\ufeff"', "a@b.com,end"])
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("16", "50", usual):  # cut inside records, between them, and not at all
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            records = read_export(spark, scratch)
+            got = rows_by(records, "export_id", "row_num")
+            assert [(r["row_num"], r["col1"], r["col2"]) for r in got if r["export_id"] == 7] == [
+                (n, c1, c2.replace("{sep}", "\n") if c2 else c2) for n, (c1, c2) in enumerate(EXPECTED, 1)
+            ]
+            # A byte-order mark alone is a blank line only at the start of a file.
+            want = [pair for pair in EXPECTED[1:] if "{sep}" not in (pair[1] or "")]
+            want = [(n, *pair) for n, pair in enumerate([*want, ("\ufeff", None), ("a@b.com", "end")], 1)]
+            for table in (records, read_export(spark, scratch, one_line_records=True)):
+                got = rows_by(table.where("export_id = 8"), "row_num")
+                assert [(r["row_num"], r["col1"], r["col2"]) for r in got] == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    # Numbering sends no records to other tasks.
+    assert "Repartition" not in records._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_counting_records_rejects_overlong_ones(spark, scratch):
+    _write_export(scratch, 1, "\n", ["APD1,", "a@b.com,one,two"])
+    with pytest.raises(Exception, match="more than two fields"):
+        read_export(spark, scratch).count()
+
+
 def test_whole_records_stay_where_they_were_read(spark, scratch):
     _write_export(scratch, 7, "\n", RECORDS)
     plan = scan_export_lines(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()

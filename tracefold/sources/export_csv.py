@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracefold.config import DEFAULT_CONFIG, TransformConfig
 from tracefold.functions.text import is_na_token
 from tracefold.operators.records import number_rows
-from tracefold.sources.export_lines import scan_export_lines
+from tracefold.sources.export_lines import scan_export_splits
 
 
 def read_export(
@@ -28,7 +28,8 @@ def read_export(
     common CSV readers treat as missing (``NA``, ``null``, ``#N/A``, ...) is read as
     null too.  ``one_line_records`` is faster where no field holds a line break.
     """
-    records = number_rows(scan_export_lines(spark, folder, one_line_records), config)
+    scanned, split_counts = scan_export_splits(spark, folder, one_line_records)
+    records = number_rows(scanned, config, split_counts)
     fields = [F.col("col1"), F.col("col2")]
     if na_tokens:
         fields = [F.when(~is_na_token(field), field) for field in fields]
